@@ -140,8 +140,10 @@ def count_distribution_array(lam: Column, cap: int) -> Column:
 
 def distribution_mode(dist: Column) -> Column:
     """The k with the largest p in a count distribution, lowest k on ties."""
-    best = F.array_max(F.transform(dist, lambda e: F.struct(e["p"].alias("p"), (-e["k"]).alias("nk"))))
-    return (-best["nk"]).cast("int")
+    best = F.array_max(
+        F.transform(dist, lambda e: F.named_struct(F.lit("p"), e["p"], F.lit("nk"), F.lit(0) - e["k"]))
+    )
+    return (F.lit(0) - best["nk"]).cast("int")
 
 
 def glm_rate(intercept: Column, terms: list[tuple[Column, Column]]) -> Column:

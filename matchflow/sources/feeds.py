@@ -29,10 +29,12 @@ def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_parquet_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read several Parquet folders of one table as one, aligning columns by name.
 
-    A column missing from a part is null there and integer widths widen,
-    as Parquet schema merging does.  Every row of every part appears once.
+    Each part is read with its own schema (footer metadata only) and the
+    parts are unioned by name: a column missing from a part is null
+    there, integer widths widen and nested fields align at every level.
+    Every row of every part appears once.
     """
-    return spark.read.option("mergeSchema", "true").parquet(*paths)
+    return union_drifted([spark.read.parquet(p) for p in paths])
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

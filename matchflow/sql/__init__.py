@@ -1,0 +1,17 @@
+"""Reference SQL for DuckDB that states what a query returns.
+
+Each ``<query>.sql`` file in this folder computes one query's result
+directly from the raw tables (registered as views under their own
+names).  Tests run the file in DuckDB and compare with the Spark job.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql() -> dict[str, str]:
+    """Map of query name to its DuckDB SQL text."""
+    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
