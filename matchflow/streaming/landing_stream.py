@@ -27,6 +27,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def landed_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     path = f"{out_root}/manifest"
     if _path_exists(spark, path):
@@ -42,9 +49,13 @@ def start_page_stream(
     files_per_trigger: int = 1,
 ):
     """Start the landing stream with an available-now trigger; returns the StreamingQuery."""
-    stream = (
-        spark.readStream.schema(API_PAGES).option("maxFilesPerTrigger", files_per_trigger).parquet(pages_path)
-    )
+    reader = spark.readStream.schema(API_PAGES).option("maxFilesPerTrigger", files_per_trigger)
+    if pages_path.endswith(".parquet") and not _is_directory(spark, pages_path):
+        # A single file: watch its folder, restricted to that file name.
+        folder, name = pages_path.rsplit("/", 1)
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        stream = reader.parquet(pages_path)
     base = base_manifest.select("endpoint", "request_key", "batch", "rows")
 
     def land(batch_df: DataFrame, epoch_id: int) -> None:
