@@ -28,14 +28,14 @@ from pyspark.sql import types as T
 
 from matchflow import params
 from matchflow.operators.silver import gold_matches
+from matchflow.session import checkpoint_root, configured_checkpoint_dir
 
 
 def _materialize(df: DataFrame) -> DataFrame:
     """Cut the plan of an iterative step: reliable checkpoint if configured, else cache."""
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    if configured_checkpoint_dir(spark):
+        checkpoint_root(spark)
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()

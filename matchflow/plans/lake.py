@@ -22,6 +22,7 @@ from matchflow.operators import features as FE
 from matchflow.operators import ratings as R
 from matchflow.operators import silver as S
 from matchflow.operators import snapshots as K
+from matchflow.session import checkpoint_root, configured_checkpoint_dir, ensure_checkpoint_dir
 from matchflow.sources.feeds import read_feed
 
 
@@ -31,15 +32,12 @@ def work_root(spark: SparkSession) -> str:
     In local mode (one machine) an unset setting is filled with a fresh
     temporary folder; on a cluster it must be configured.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = configured_checkpoint_dir(spark)
     if not configured:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="matchflow-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    return checkpoint_root(spark) if configured == configured_checkpoint_dir(spark) else ensure_checkpoint_dir(spark, configured)
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:

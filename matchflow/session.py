@@ -57,30 +57,37 @@ def build_session(
     return spark
 
 
+def configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the session names, or None.
+
+    ``spark.checkpoint.dir`` is a static setting: it is read from the
+    context's configuration (or an already-set checkpoint folder), never
+    changed at run time.
+    """
+    sc = spark.sparkContext
+    return sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names this folder; it must be visible to every executor, so
     the library never invents a machine-local one.  Raises when unset.
     """
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = configured_checkpoint_dir(spark)
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
-    spark.sparkContext.setCheckpointDir(value)
-    return spark.sparkContext.getCheckpointDir() or value
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
+    return value
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` only when none is set."""
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        spark.conf.set("spark.checkpoint.dir", fallback)
+    if not configured_checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(fallback)
     return checkpoint_root(spark)
 
 

@@ -10,16 +10,14 @@ import tempfile
 
 import pytest
 
-from matchflow.session import build_session
+from matchflow.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="matchflow-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchflow-tests-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
+    ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="matchflow-tests-"))
     yield session
     session.stop()
 
