@@ -11,7 +11,7 @@ tolerance.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,8 +26,10 @@ def support_bound(lam: Column) -> Column:
 
 def log_factorials(upper: Column) -> Column:
     """Array of ln k! for k = 0..upper."""
+    # sequence(1, 0) counts down to [1, 0], so k = 0 needs an explicit empty range.
+    steps = F.when(upper >= 1, F.sequence(F.lit(1), upper)).otherwise(F.array().cast("array<int>"))
     return F.aggregate(
-        F.sequence(F.lit(1), upper),
+        steps,
         F.array(F.lit(0.0)),
         lambda acc, k: F.concat(acc, F.array(F.element_at(acc, -1) + F.log(k.cast("double")))),
     )
@@ -69,16 +71,23 @@ def cumulative(arr: Column) -> Column:
     return F.transform(arr, lambda _, i: array_sum(F.slice(arr, 1, i + 1)))
 
 
-def outcome_columns(lam_home: Column, lam_away: Column) -> dict[str, Column]:
-    """Exact result, over 2.5, both-teams-score and modal-score expressions.
+def with_outcomes(df: DataFrame, lam_home: str, lam_away: str) -> DataFrame:
+    """Add exact result, over 2.5, both-teams-score and modal-score columns.
 
     Home and away goals are independent Poissons.  P(H > A) is summed as
-    ``Σ_i P(H=i)·P(A<i)`` over each side's support bound.
+    ``Σ_i P(H=i)·P(A<i)`` over each side's support bound.  The mass and
+    running-sum arrays are projected as columns first and only referenced
+    afterwards: written as one nested expression, every lambda step would
+    rebuild them, which is quadratic in work per element.
     """
-    ph = pmf_array(lam_home, support_bound(lam_home))
-    pa = pmf_array(lam_away, support_bound(lam_away))
-    ca = cumulative(pa)
-    ch = cumulative(ph)
+    extra = ["_ph", "_pa", "_ch", "_ca"]
+    staged = df.withColumns(
+        {
+            "_ph": pmf_array(F.col(lam_home), support_bound(F.col(lam_home))),
+            "_pa": pmf_array(F.col(lam_away), support_bound(F.col(lam_away))),
+        }
+    ).withColumns({"_ch": cumulative(F.col("_ph")), "_ca": cumulative(F.col("_pa"))})
+    ph, pa, ch, ca = (F.col(c) for c in extra)
     n_a = F.size(pa)
     n_h = F.size(ph)
     p_home = F.aggregate(
@@ -98,9 +107,9 @@ def outcome_columns(lam_home: Column, lam_away: Column) -> dict[str, Column]:
         F.lit(0.0),
         lambda acc, i: acc + F.element_at(ph, i + 1) * F.element_at(pa, i + 1),
     )
-    total = lam_home + lam_away
-    p_over = F.lit(1.0) - cdf(total, F.lit(2))
-    p_btts = (F.lit(1.0) - F.exp(-lam_home)) * (F.lit(1.0) - F.exp(-lam_away))
+    home, away = F.col(lam_home), F.col(lam_away)
+    p_over = F.lit(1.0) - cdf(home + away, F.lit(2))
+    p_btts = (F.lit(1.0) - F.exp(-home)) * (F.lit(1.0) - F.exp(-away))
     grid = F.flatten(
         F.transform(
             ph,
@@ -114,14 +123,16 @@ def outcome_columns(lam_home: Column, lam_away: Column) -> dict[str, Column]:
     )
     best = F.array_max(grid)
     modal = F.concat_ws("-", (-best["ni"]).cast("string"), (-best["nj"]).cast("string"))
-    return {
-        "p_home": p_home,
-        "p_draw": p_draw,
-        "p_away": p_away,
-        "p_over_2_5": p_over,
-        "p_btts": p_btts,
-        "modal_score": modal,
-    }
+    return staged.withColumns(
+        {
+            "p_home": p_home,
+            "p_draw": p_draw,
+            "p_away": p_away,
+            "p_over_2_5": p_over,
+            "p_btts": p_btts,
+            "modal_score": modal,
+        }
+    ).drop(*extra)
 
 
 def count_distribution_array(lam: Column, cap: int) -> Column:

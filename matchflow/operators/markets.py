@@ -102,6 +102,34 @@ def fixture_features(requests: DataFrame, snapshots: Mapping[str, DataFrame]) ->
     )
 
 
+def goal_rate_inputs(requests: DataFrame, snapshots: Mapping[str, DataFrame]) -> DataFrame:
+    """Only the fixture features goal rates read: Elo and recent attack and defence form.
+
+    Reads two snapshots (latest_elo, recent_form) instead of all eight, so
+    jobs that need only goal markets skip the card, corner, shot, schedule
+    and head-to-head snapshots.
+    """
+    r = requests.select("request_id", "home_team_id", "away_team_id", "neutral")
+    out = r
+    for side in ("home", "away"):
+        key = f"{side}_team_id"
+        out = out.join(_prefixed(snapshots["latest_elo"], "team_id", key, f"{side}_", ["elo"]), key, "left").join(
+            _prefixed(snapshots["recent_form"], "team_id", key, f"{side}_", ["gf", "ga", "n"]), key, "left"
+        )
+    return out.select(
+        "request_id",
+        F.coalesce(F.col("home_elo"), F.lit(params.ELO_START)).alias("home_elo"),
+        F.coalesce(F.col("away_elo"), F.lit(params.ELO_START)).alias("away_elo"),
+        F.col("neutral").cast("int").alias("is_neutral"),
+        "home_gf",
+        "home_ga",
+        "away_gf",
+        "away_ga",
+        F.col("home_n").isNotNull().alias("_home_known"),
+        F.col("away_n").isNotNull().alias("_away_known"),
+    )
+
+
 def fixture_goal_rates(features: DataFrame) -> DataFrame:
     """Expected goals per side: attack/defence strength when both teams have form, else Elo."""
     f = F.when(F.col("is_neutral") == 1, F.lit(1.0)).otherwise(F.lit(params.HOME_FACTOR))
@@ -125,8 +153,9 @@ def fixture_goal_rates(features: DataFrame) -> DataFrame:
 
 def outcome_probabilities(rates: DataFrame) -> DataFrame:
     """Exact home/draw/away, over 2.5, both-teams-score and modal score per fixture."""
-    cols = P.outcome_columns(F.col("lam_home"), F.col("lam_away"))
-    return rates.select("request_id", *[c.alias(name) for name, c in cols.items()])
+    return P.with_outcomes(rates.select("request_id", "lam_home", "lam_away"), "lam_home", "lam_away").drop(
+        "lam_home", "lam_away"
+    )
 
 
 def line_label(line: Column) -> Column:

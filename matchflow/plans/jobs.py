@@ -253,7 +253,7 @@ def _features(lake: Lake) -> DataFrame:
 
 
 def _rates(lake: Lake) -> DataFrame:
-    return MK.fixture_goal_rates(_features(lake))
+    return MK.fixture_goal_rates(MK.goal_rate_inputs(lake.feed("forecast_requests"), lake.snapshots))
 
 
 def fixture_features(spark: SparkSession, root: str) -> DataFrame:

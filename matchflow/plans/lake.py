@@ -123,15 +123,22 @@ class Lake:
     def player_shot_features(self) -> DataFrame:
         return self._table("player_shot_features", FE.player_shot_features(self.players, self.matches))
 
+    @cached_property
+    def rated_matches(self) -> DataFrame:
+        """Gold matches with both sides' pre-match Elo: what rating snapshots read."""
+        return self.matches.select("match_id", "kickoff_utc", "home_team_id", "away_team_id").join(
+            self.elo.select("match_id", "home_elo", "away_elo"), "match_id"
+        )
+
     # ---- snapshots
     @cached_property
     def snapshots(self) -> Mapping[str, DataFrame]:
         """Current per-team, pair and referee snapshots, each written on first use."""
         builders = {
-            "latest_elo": lambda: K.latest_elo(self.match_features),
+            "latest_elo": lambda: K.latest_elo(self.rated_matches),
             "recent_form": lambda: K.recent_form(self.matches),
             "h2h_current": lambda: FE.h2h_current(self.matches),
-            "recent_sos": lambda: K.recent_sos(self.match_features),
+            "recent_sos": lambda: K.recent_sos(self.rated_matches),
             "recent_cards": lambda: K.recent_cards(self.matches, self.stats),
             "referee_card_average": lambda: K.referee_card_average(self.matches, self.stats),
             "recent_corners": lambda: K.recent_corners(self.matches, self.stats),

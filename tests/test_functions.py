@@ -53,8 +53,7 @@ def _rates(spark, pairs):
 
 def test_outcome_known_answers(spark):
     df = _rates(spark, [(1.5, 1.0), (1.5, 1.2), (1.0, 1.0), (40.0, 0.3)])
-    cols = P.outcome_columns(F.col("lam_home"), F.col("lam_away"))
-    rows = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    rows = P.with_outcomes(df, "lam_home", "lam_away").orderBy("request_id").collect()
     assert rows[0]["p_home"] == pytest.approx(0.487946, abs=1e-6)
     assert rows[0]["p_draw"] == pytest.approx(0.259847, abs=1e-6)
     assert rows[0]["p_away"] == pytest.approx(0.252207, abs=1e-6)
