@@ -130,8 +130,11 @@ def goal_rate_inputs(requests: DataFrame, snapshots: Mapping[str, DataFrame]) ->
     )
 
 
-def fixture_goal_rates(features: DataFrame) -> DataFrame:
-    """Expected goals per side: attack/defence strength when both teams have form, else Elo."""
+def goal_rate_columns() -> dict[str, Column]:
+    """lam_home, lam_away and method over fixture-feature columns.
+
+    Attack/defence strength when both teams have recent form, else Elo.
+    """
     f = F.when(F.col("is_neutral") == 1, F.lit(1.0)).otherwise(F.lit(params.HOME_FACTOR))
 
     def v(c):
@@ -143,12 +146,16 @@ def fixture_goal_rates(features: DataFrame) -> DataFrame:
     adv = F.when(F.col("is_neutral") == 1, F.lit(0.0)).otherwise(F.lit(float(params.ELO_HOME_ADVANTAGE)))
     g = F.pow(F.lit(10.0), (F.col("home_elo") + adv - F.col("away_elo")) / F.lit(800.0))
     both = F.col("_home_known") & F.col("_away_known")
-    return features.select(
-        "request_id",
-        F.when(both, s_home).otherwise(F.lit(params.MEAN_GOALS) * g).alias("lam_home"),
-        F.when(both, s_away).otherwise(F.lit(params.MEAN_GOALS) / g).alias("lam_away"),
-        F.when(both, F.lit("strength")).otherwise(F.lit("elo")).alias("method"),
-    )
+    return {
+        "lam_home": F.when(both, s_home).otherwise(F.lit(params.MEAN_GOALS) * g),
+        "lam_away": F.when(both, s_away).otherwise(F.lit(params.MEAN_GOALS) / g),
+        "method": F.when(both, F.lit("strength")).otherwise(F.lit("elo")),
+    }
+
+
+def fixture_goal_rates(features: DataFrame) -> DataFrame:
+    """Expected goals per side: attack/defence strength when both teams have form, else Elo."""
+    return features.select("request_id", *[c.alias(n) for n, c in goal_rate_columns().items()])
 
 
 def outcome_probabilities(rates: DataFrame) -> DataFrame:
@@ -204,10 +211,10 @@ def scoreline_grid(rates: DataFrame, max_goals: int = 5) -> DataFrame:
     )
 
 
-def top_scorelines(rates: DataFrame, k: int = 6, max_goals: int = 6) -> DataFrame:
-    """The ``k`` likeliest scores on a 0..max_goals grid; ties in (i, j) order."""
-    ph = P.pmf_array(F.col("lam_home"), F.lit(max_goals))
-    pa = P.pmf_array(F.col("lam_away"), F.lit(max_goals))
+def top_scores_array(lam_home: Column, lam_away: Column, k: int = 6, max_goals: int = 6) -> Column:
+    """Array of (rank, score, p): the ``k`` likeliest scores on a 0..max_goals grid, ties in (i, j) order."""
+    ph = P.pmf_array(lam_home, F.lit(max_goals))
+    pa = P.pmf_array(lam_away, F.lit(max_goals))
     grid = F.flatten(
         F.transform(
             ph,
@@ -220,14 +227,22 @@ def top_scorelines(rates: DataFrame, k: int = 6, max_goals: int = 6) -> DataFram
         )
     )
     best = F.slice(F.array_sort(grid), 1, k)
-    return rates.select("request_id", F.posexplode(best).alias("_r", "_e")).select(
-        "request_id",
-        (F.col("_r") + 1).cast("int").alias("rank"),
-        F.concat_ws("-", F.col("_e.i").cast("string"), F.col("_e.j").cast("string")).alias("score"),
-        F.col("_e.p").alias("p"),
+    return F.transform(
+        best,
+        lambda e, r: F.struct(
+            (r + 1).cast("int").alias("rank"),
+            F.concat_ws("-", e["i"].cast("string"), e["j"].cast("string")).alias("score"),
+            e["p"].alias("p"),
+        ),
     )
 
 
+def top_scorelines(rates: DataFrame, k: int = 6, max_goals: int = 6) -> DataFrame:
+    """The ``k`` likeliest scores on a 0..max_goals grid; ties in (i, j) order."""
+    best = top_scores_array(F.col("lam_home"), F.col("lam_away"), k, max_goals)
+    return rates.select("request_id", F.inline(best))
+
+
 def clean_sheet_btts(rates: DataFrame) -> DataFrame:
     """Clean-sheet probabilities of both sides and both-teams-score."""
     return rates.select(
@@ -297,18 +312,95 @@ def _line_markets(keyed: DataFrame, ok: Column, lam: Column, lines: list[float])
     )
 
 
-def predict_cards(features: DataFrame, coefs: Mapping[str, float], lines: list[float] = params.CARD_LINES) -> DataFrame:
-    """Card count markets per fixture from a cards coefficient table.
+def _line_map(lam: Column, lines: list[float]) -> Column:
+    """Map of line -> P(X > line) for X ~ Poisson(lam)."""
+    return F.map_from_arrays(
+        F.array(*[F.lit(float(x)) for x in lines]), F.array(*[P.over_probability(lam, F.lit(float(x))) for x in lines])
+    )
 
-    Needs both teams' card history; an unknown referee takes the mean of
-    the two team values.
-    """
+
+def card_rate(coefs: Mapping[str, float]) -> tuple[Column, Column]:
+    """(has history, rate) of the cards model over fixture-feature columns."""
     ok = F.col("home_avg_cards").isNotNull() & F.col("away_avg_cards").isNotNull()
     ref = F.coalesce(F.col("ref_avg_cards"), (F.col("home_avg_cards") + F.col("away_avg_cards")) / F.lit(2.0))
     lam = glm_rate(
         coefs,
         {"ref_avg_cards": ref, "home_avg_cards": F.col("home_avg_cards"), "away_avg_cards": F.col("away_avg_cards")},
     )
+    return ok, lam
+
+
+def corner_rate(coefs: Mapping[str, float]) -> tuple[Column, Column]:
+    """(has history, rate) of the corners model over fixture-feature columns."""
+    ok = (
+        F.col("home_corners_for").isNotNull()
+        & F.col("home_corners_against").isNotNull()
+        & F.col("away_corners_for").isNotNull()
+        & F.col("away_corners_against").isNotNull()
+    )
+    return ok, glm_rate(coefs, corner_inputs())
+
+
+def forecast_report(
+    features: DataFrame,
+    card_coefs: Mapping[str, float] | None,
+    corner_coefs: Mapping[str, float] | None,
+) -> DataFrame:
+    """One report row per requested fixture, every market as a column of that row.
+
+    All sections are per-row expressions over the fixture features (maps
+    for line markets, arrays for likeliest scores), so the whole report is
+    narrow projections over one row per request: no explode, regroup or
+    join back on the request id.
+    """
+    total = F.col("lam_home") + F.col("lam_away")
+    rated = P.with_outcomes(features.withColumns(goal_rate_columns()), "lam_home", "lam_away")
+    staged = rated.withColumn("_dist", P.count_distribution_array(total, params.GOAL_CAP))
+    h, d, a = (F.round(F.col(c), 3) for c in ("p_home", "p_draw", "p_away"))
+    pick = F.when((h >= d) & (h >= a), F.lit("home")).when(d >= a, F.lit("draw")).otherwise(F.lit("away"))
+    comparison = ["home_form_pts", "away_form_pts", "home_gf", "away_gf", "home_ga", "away_ga", "home_sos", "away_sos"]
+    sections: dict[str, Column] = {
+        "double_chance": F.struct(
+            F.round(h + d, 3).alias("p_1x"), F.round(h + a, 3).alias("p_12"), F.round(d + a, 3).alias("p_x2"), pick.alias("pick")
+        ),
+        "clean_sheet": F.struct(
+            F.exp(-F.col("lam_away")).alias("home"), F.exp(-F.col("lam_home")).alias("away")
+        ),
+        "goal_lines": _line_map(total, params.GOAL_LINES),
+        "goal_counts": F.map_from_entries(F.transform(F.col("_dist"), lambda e: F.struct(e["label"], e["p"]))),
+        "goal_mode": P.distribution_mode(F.col("_dist")),
+        "top_scores": top_scores_array(F.col("lam_home"), F.col("lam_away")),
+        "comparison": F.struct(
+            F.round("home_elo", 0).alias("home_elo"),
+            F.round("away_elo", 0).alias("away_elo"),
+            *[F.round(c, 2).alias(c) for c in comparison],
+            F.round("h2h_home_ppg", 2).alias("h2h_home_ppg"),
+        ),
+    }
+    for name, coefs, rate, lines in (
+        ("cards", card_coefs, card_rate, params.CARD_LINES),
+        ("corners", corner_coefs, corner_rate, params.CORNER_LINES),
+    ):
+        if coefs is None:
+            sections[name] = F.lit(None).cast("struct<lam:double,lines:map<double,double>>")
+            continue
+        ok, lam = rate(coefs)
+        staged = staged.withColumn(f"_{name}_lam", F.when(ok, lam))
+        lam_col = F.col(f"_{name}_lam")
+        sections[name] = F.when(
+            lam_col.isNotNull(), F.struct(lam_col.alias("lam"), _line_map(lam_col, lines).alias("lines"))
+        )
+    keep = ["request_id", "lam_home", "lam_away", "method", "p_home", "p_draw", "p_away", "p_over_2_5", "p_btts", "modal_score"]
+    return staged.select(*keep, *[c.alias(n) for n, c in sections.items()])
+
+
+def predict_cards(features: DataFrame, coefs: Mapping[str, float], lines: list[float] = params.CARD_LINES) -> DataFrame:
+    """Card count markets per fixture from a cards coefficient table.
+
+    Needs both teams' card history; an unknown referee takes the mean of
+    the two team values.
+    """
+    ok, lam = card_rate(coefs)
     return _line_markets(features, ok, lam, lines)
 
 
@@ -334,13 +426,8 @@ def predict_corners(
     features: DataFrame, coefs: Mapping[str, float], lines: list[float] = params.CORNER_LINES
 ) -> DataFrame:
     """Corner count markets per fixture; needs all four corner means, missing shots become 10."""
-    ok = (
-        F.col("home_corners_for").isNotNull()
-        & F.col("home_corners_against").isNotNull()
-        & F.col("away_corners_for").isNotNull()
-        & F.col("away_corners_against").isNotNull()
-    )
-    return _line_markets(features, ok, glm_rate(coefs, corner_inputs()), lines)
+    ok, lam = corner_rate(coefs)
+    return _line_markets(features, ok, lam, lines)
 
 
 def predict_player_shots(requests: DataFrame, recent: DataFrame, coefs: Mapping[str, float]) -> DataFrame:

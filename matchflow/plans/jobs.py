@@ -387,55 +387,31 @@ def predict_team_shooters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_matches(spark: SparkSession, root: str) -> DataFrame:
-    """Full forecast report: one row per requested fixture with nested market sections."""
+    """Full forecast report: one row per requested fixture with every market as a column.
+
+    The fixture-level sections are one narrow projection per request; only
+    the likeliest shooters, a player-level table, are joined in.
+    """
     lake = Lake(spark, root)
-    feats = _features(lake).cache()
-    rates = MK.fixture_goal_rates(feats)
-    outcome = MK.outcome_probabilities(rates)
-    goals_ou = MK.over_under(rates).groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "p_over"))).alias("goal_lines")
-    )
-    dist = MK.count_distribution(rates).groupBy("request_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("label", "p"))).alias("goal_counts"), F.first("mode").alias("goal_mode")
-    )
-    tops = MK.top_scorelines(rates).groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "score", "p"))).alias("top_scores")
-    )
-    cs = MK.clean_sheet_btts(rates)
-    dc = MK.double_chance(outcome)
-    comp = MK.team_comparison(feats)
+    feats = _features(lake)
     card_coefs = _fitted(TR.cards_model(lake.card_features))
     corner_coefs = _fitted(TR.corners_model(lake.corner_features))
     player_coefs = _player_coefs(lake)
-    report = (
-        lake.feed("forecast_requests")
-        .select("request_id", "fixture_id", "home_team_id", "away_team_id", "referee", "neutral")
-        .join(rates, "request_id")
-        .join(outcome, "request_id")
-        .join(dc, "request_id")
-        .join(cs, "request_id")
-        .join(goals_ou, "request_id")
-        .join(dist, "request_id")
-        .join(tops, "request_id")
-        .join(comp.select("request_id", F.struct(*[c for c in comp.columns if c != "request_id"]).alias("comparison")), "request_id")
-    )
-    for name, coefs, fn in (("cards", card_coefs, MK.predict_cards), ("corners", corner_coefs, MK.predict_corners)):
-        if coefs is None:
-            report = report.withColumn(name, F.lit(None).cast("struct<lam:double,lines:map<double,double>>"))
-            continue
-        lines = fn(feats, coefs).filter(F.col("status") == "ok").groupBy("request_id").agg(
-            F.struct(F.first("lam").alias("lam"), F.map_from_entries(F.collect_list(F.struct("line", "p_over"))).alias("lines")).alias(name)
-        )
-        report = report.join(lines, "request_id", "left")
-    if player_coefs is not None:
-        recent = K.player_recent(lake.players, lake.matches)
-        shooters = K.top_shooters(lake.players, lake.matches)
-        top = MK.predict_team_shooters(lake.feed("forecast_requests"), shooters, recent, player_coefs)
-        grouped = top.groupBy("request_id").agg(
-            F.sort_array(F.collect_list(F.struct("is_home", "rank", "player_id", "lam", "p_1"))).alias("shooters")
+    report = lake.feed("forecast_requests").select(
+        "request_id", "fixture_id", "home_team_id", "away_team_id", "referee", "neutral"
+    ).join(MK.forecast_report(feats, card_coefs, corner_coefs), "request_id")
+    if player_coefs is None:
+        return report.withColumn(
+            "shooters",
+            F.lit(None).cast("array<struct<is_home:int,rank:int,player_id:bigint,lam:double,p_1:double>>"),
         )
-        report = report.join(grouped, "request_id", "left")
-    return report
+    recent = K.player_recent(lake.players, lake.matches)
+    shooters = K.top_shooters(lake.players, lake.matches)
+    top = MK.predict_team_shooters(lake.feed("forecast_requests"), shooters, recent, player_coefs)
+    grouped = top.groupBy("request_id").agg(
+        F.sort_array(F.collect_list(F.struct("is_home", "rank", "player_id", "lam", "p_1"))).alias("shooters")
+    )
+    return report.join(grouped, "request_id", "left")
 
 
 # ------------------------------------------------------------------ models and runs
