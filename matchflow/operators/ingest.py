@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from matchflow import params
 
 
-def resolve_league_specs(specs: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve_league_specs(
+    specs: DataFrame, catalog: DataFrame, broadcast_rows: int = params.BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Match ingest specs to catalog leagues; a spec with no match gives one row with null league.
 
     A spec matches on the lower-cased name ('exact' equality or
     'contains'), and on the lower-cased country when the spec names one.
-    The condition is not an equality, so the spec list (a short
-    configuration table) is broadcast and the catalog streams past it.
+    'contains' is not an equality, so whichever side is within
+    ``broadcast_rows`` (counted first) is broadcast and the other streams
+    past it.  When neither is, exact specs use a shuffled equi-join on the
+    name and only 'contains' specs fall back to a nested-loop join.
     """
     s = specs.select(
         "spec_id", "scope", F.lower("name").alias("_name"), F.lower("country").alias("_country"), "match"
@@ -31,7 +35,19 @@ def resolve_league_specs(specs: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("_lname").contains(F.col("_name"))
     )
     country_ok = F.col("_country").isNull() | (F.col("_lcountry") == F.col("_country"))
-    matched = c.join(F.broadcast(s), name_ok & country_ok).select("spec_id", "scope", "league_id", "league_name")
+    cols = ["spec_id", "scope", "league_id", "league_name"]
+    if s.count() <= broadcast_rows:
+        matched = c.join(F.broadcast(s), name_ok & country_ok).select(*cols)
+    elif c.count() <= broadcast_rows:
+        matched = s.join(F.broadcast(c), name_ok & country_ok).select(*cols)
+    else:
+        exact = s.filter(F.col("match") == "exact")
+        contains = s.filter(F.col("match") != "exact")
+        matched = (
+            c.join(exact, (F.col("_lname") == F.col("_name")) & country_ok)
+            .select(*cols)
+            .unionByName(c.join(contains, F.col("_lname").contains(F.col("_name")) & country_ok).select(*cols))
+        )
     unmatched = specs.join(matched.select("spec_id").distinct(), "spec_id", "left_anti").select(
         "spec_id", "scope", F.lit(None).cast("bigint").alias("league_id"), F.lit(None).cast("string").alias("league_name")
     )

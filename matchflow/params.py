@@ -101,3 +101,6 @@ TEST_FRACTION = 0.2
 
 # Data-quality ranges.
 ELO_RANGE = (800.0, 2400.0)
+
+# Largest row count of a side that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
