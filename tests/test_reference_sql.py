@@ -3,7 +3,7 @@
 The SQL states the result directly over the raw tables; the Spark job
 builds it through the library's operators.  Both run over the smallest
 table folder and over the folder of odd rows (nulls, repeats, repeated
-keys).
+keys); REFERENCE_SQL_FOLDERS (comma-separated folder names) picks others.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     return out.loc[order].reset_index(drop=True)
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", os.environ.get("REFERENCE_SQL_FOLDERS", "sf0.001,odd").split(","))
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_job_matches_reference_sql(spark, data_dir, name, folder):
     root = os.path.join(data_dir, folder)
