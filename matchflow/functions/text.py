@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A decimal number: optional sign, digits with a fractional part.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)$"
-# A whole number: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A plain decimal (optional sign, digits with a '.') or a plain whole number,
+# with surrounding white space and one trailing '%' allowed.
+NUMBER_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))%?\s*$"
 
 
 def snake_case(c: Column) -> Column:
@@ -30,15 +29,11 @@ def parse_number(c: Column) -> Column:
 
     The text is trimmed and one trailing '%' dropped ('82%' is 82).  Text
     with a '.' must be a plain decimal, anything else a plain integer;
-    'NaN', '1e3', '' and null give null.
+    'NaN', '1e3', '' and null give null.  One anchored pattern does the
+    trimming, the '%' and the check, so each value is scanned once.
     """
-    trimmed = F.regexp_replace(c, r"^\s+|\s+$", "")
-    bare = F.regexp_replace(trimmed, r"%$", "")
-    return (
-        F.when(bare.contains(".") & bare.rlike(DECIMAL_PATTERN), bare.try_cast("double"))
-        .when(~bare.contains(".") & bare.rlike(INTEGER_PATTERN), bare.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
-    )
+    matched = F.regexp_extract(c, NUMBER_TEXT, 1)
+    return F.when(c.rlike(NUMBER_TEXT), matched.try_cast("double"))
 
 
 def parse_kickoff(c: Column) -> Column:
