@@ -225,9 +225,9 @@ def match_features(
 ) -> DataFrame:
     """The gold match feature table: 17 pre-match features and the label.
 
-    Elo comes from the pooled fold; rest days, form and schedule strength
-    share one history pass over team rows; head-to-head uses running
-    totals per ordered pair.
+    Elo comes from the pooled fold; rest days (the previous kickoff),
+    form and schedule strength share one history pass over team rows;
+    head-to-head uses running totals per ordered pair.
     """
     gold = gold_matches(matches)
     context = match_context(matches, league_meta)
@@ -244,10 +244,10 @@ def match_features(
         params.FORM_WINDOW,
         {"_pts": "points", "_gf": "goals_for", "_ga": "goals_against", "_sos": "opp_elo"},
         block,
+        lags={"_prev": "_t"},
     )
     if params.SOS_WINDOW != params.FORM_WINDOW:
         raise ValueError("form and schedule windows are computed in one pass")
-    hist = prior_means(hist, ["team_id"], ORDER, 1, {"_prev": "_t"}, block)
     hist = hist.withColumn(
         "_rest", F.floor((F.col("_t") - F.col("_prev")) / F.lit(86_400_000_000.0)).cast("bigint")
     )

@@ -47,16 +47,20 @@ def prior_means(
     values: dict[str, str],
     block: Column,
     count_as: str | None = None,
+    lags: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add ``out = mean(value)`` over the ``n`` latest earlier rows of the same key.
 
     ``values`` maps output column to input column.  Nulls are skipped as
     ``avg`` skips them; an empty history gives null.  ``count_as`` names
-    an optional column with the number of earlier rows used.  Rows must be
+    an optional column with the number of earlier rows used.  ``lags``
+    maps output column to input column for the value of the one previous
+    row (null on the first), computed in the same pass.  Rows must be
     unique on ``keys + order``.
     """
     keys, order = list(keys), list(order)
-    inputs = sorted(set(values.values()))
+    lags = lags or {}
+    inputs = sorted((set(values.values()) | set(lags.values())) - set(keys) - set(order))
     d = df.withColumn("_blk", block).withColumn("_halo", F.lit(False))
     part = [*keys, "_blk"]
 
@@ -89,6 +93,9 @@ def prior_means(
         out = out.withColumn(name, F.avg(src).over(frame))
     if count_as:
         out = out.withColumn(count_as, F.count(F.lit(1)).over(frame))
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    for name, src in lags.items():
+        out = out.withColumn(name, F.lag(src, 1).over(ordered))
     return out.filter(~F.col("_halo")).drop("_halo", "_blk")
 
 

@@ -37,14 +37,17 @@ def rows(spark):
 
 
 def test_prior_means_equal_plain_window(spark, rows):
-    got = prior_means(rows, ["key"], ["ts", "id"], 5, {"m": "v"}, month_block(F.col("ts")), count_as="c")
+    got = prior_means(
+        rows, ["key"], ["ts", "id"], 5, {"m": "v"}, month_block(F.col("ts")), count_as="c", lags={"p": "id"}
+    )
     w = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(-5, -1)
-    want = rows.withColumn("m", F.avg("v").over(w)).withColumn("c", F.count(F.lit(1)).over(w))
-    a = {r.id: (r.m, r.c) for r in got.collect()}
-    b = {r.id: (r.m, r.c) for r in want.collect()}
+    prev = F.lag("id", 1).over(Window.partitionBy("key").orderBy("ts", "id"))
+    want = rows.withColumn("m", F.avg("v").over(w)).withColumn("c", F.count(F.lit(1)).over(w)).withColumn("p", prev)
+    a = {r.id: (r.m, r.c, r.p) for r in got.collect()}
+    b = {r.id: (r.m, r.c, r.p) for r in want.collect()}
     assert a.keys() == b.keys()
     for k in b:
-        assert a[k][1] == b[k][1]
+        assert a[k][1:] == b[k][1:]
         assert (a[k][0] is None and b[k][0] is None) or a[k][0] == pytest.approx(b[k][0], abs=1e-12)
 
 
