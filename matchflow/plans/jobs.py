@@ -314,7 +314,8 @@ def predict_outcome(spark: SparkSession, root: str) -> DataFrame:
 
 
 def double_chance(spark: SparkSession, root: str) -> DataFrame:
-    return MK.double_chance(_outcome(Lake(spark, root)))
+    """Double chance from the final result probabilities: the classifier's when it can be fitted."""
+    return MK.double_chance(predict_outcome(spark, root))
 
 
 def _fitted(models: DataFrame) -> dict[str, float] | None:
