@@ -79,7 +79,11 @@ def match_cards(matches: DataFrame, stats: DataFrame) -> DataFrame:
 
 
 def match_sides(matches: DataFrame, stats: DataFrame, features: DataFrame | None) -> DataFrame:
-    """Home and away corners and shots per finished match, where both corner counts exist."""
+    """Home and away corners and shots per finished match, where both corner counts exist.
+
+    ``features`` supplies elo_diff per match_id (the Elo table or the
+    match feature table); without it elo_diff is null.
+    """
     s = stats.select("match_id", "team_id", "corner_kicks", "total_shots")
     home = s.select(
         "match_id",

@@ -135,7 +135,7 @@ def match_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def match_sides(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    return FE.match_sides(lake.matches, lake.stats, lake.match_features)
+    return FE.match_sides(lake.matches, lake.stats, lake.elo)
 
 
 def player_appearances(spark: SparkSession, root: str) -> DataFrame:

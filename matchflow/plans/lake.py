@@ -117,7 +117,9 @@ class Lake:
 
     @cached_property
     def corner_features(self) -> DataFrame:
-        return self._table("corner_features", FE.corner_features(self.matches, self.stats, self.match_features))
+        # elo_diff of match_features is the Elo table's (same gold matches), so the
+        # full feature table is not built just for it.
+        return self._table("corner_features", FE.corner_features(self.matches, self.stats, self.elo))
 
     @cached_property
     def player_shot_features(self) -> DataFrame:
