@@ -37,6 +37,25 @@ def read_parquet_parts(spark: SparkSession, paths: list[str]) -> DataFrame:
     return union_drifted([spark.read.parquet(p) for p in paths])
 
 
+def read_json_lines(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """Read every ``*.jsonl`` file under ``folder`` (recursively) with a declared schema.
+
+    Blank lines and empty files give no rows and a missing folder gives an
+    empty table; a malformed line fails the job (``FAILFAST``) rather than
+    becoming a row of nulls.  The declared schema avoids a sampling pass
+    over the files and keeps types stable across batches.
+    """
+    if not _path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("pathGlobFilter", "*.jsonl")
+        .option("recursiveFileLookup", "true")
+        .json(folder)
+    )
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
