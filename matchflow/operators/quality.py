@@ -142,6 +142,6 @@ def quality_report(tables: Mapping[str, DataFrame | None]) -> DataFrame:
 
 
 def gate_is_open(report: DataFrame) -> bool:
-    """Read the gate verdict from a report (one small action)."""
+    """Read whether the gate is open from a report (one small action)."""
     row = report.agg(F.min(F.col("gate_open").cast("int"))).collect()[0][0]
     return bool(row) if row is not None else False
