@@ -64,7 +64,14 @@ def start_page_stream(
         batch_df.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").partitionBy("_epoch").parquet(
             f"{out_root}/staged_pages"
         )
-        staged = session.read.parquet(f"{out_root}/staged_pages").drop("_epoch")
+        # Only requests with a page in this trigger can have become complete, so
+        # only their staged pages (from this and earlier triggers) are assembled.
+        touched = batch_df.select("endpoint", "request_key").distinct()
+        staged = (
+            session.read.parquet(f"{out_root}/staged_pages")
+            .drop("_epoch")
+            .join(touched, ["endpoint", "request_key"], "left_semi")
+        )
         manifest = base.unionByName(landed_manifest(session, out_root))
         land_new_keys(staged, manifest, out_root)
 

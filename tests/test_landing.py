@@ -68,13 +68,21 @@ def test_stream_resumes_without_duplicates(spark):
     src = tempfile.mkdtemp(prefix="pages-")
     out = tempfile.mkdtemp(prefix="stream-")
     empty = spark.createDataFrame([], LAND_MANIFEST)
+    split_first = page("fixtures", "league=4&season=2021", 1, 2, ['{"r":6}'])
+    split_second = page("fixtures", "league=4&season=2021", 2, 2, ['{"r":7}', '{"r":8}'])
     pages_df(spark, PAGES[:3]).coalesce(1).write.mode("append").parquet(src)
-    pages_df(spark, PAGES[3:5]).coalesce(1).write.mode("append").parquet(src)
+    pages_df(spark, [*PAGES[3:5], split_first]).coalesce(1).write.mode("append").parquet(src)
     got = {(r.endpoint, r.request_key, r.rows) for r in ST.stream_land_pages(spark, src, empty, out).collect()}
     assert got == {("fixtures", "league=1&season=2020", 3)}
-    # New pages arrive; the restarted stream lands only them.
-    pages_df(spark, PAGES[5:]).coalesce(1).write.mode("append").parquet(src)
-    again = ST.stream_land_pages(spark, src, empty, out).collect()
-    keys = [(r.endpoint, r.request_key) for r in again]
-    assert sorted(keys) == [("fixtures", "league=1&season=2020"), ("fixtures_statistics", "fixture=9")]
-    assert LD.read_landed(spark, out).count() == 3
+    # New pages arrive, one completing a request staged earlier; the restarted stream lands only them.
+    pages_df(spark, [*PAGES[5:], split_second]).coalesce(1).write.mode("append").parquet(src)
+    again = {(r.endpoint, r.request_key, r.rows) for r in ST.stream_land_pages(spark, src, empty, out).collect()}
+    assert again == {
+        ("fixtures", "league=1&season=2020", 3),
+        ("fixtures_statistics", "fixture=9", 0),
+        ("fixtures", "league=4&season=2021", 3),
+    }
+    landed = LD.read_landed(spark, out)
+    assert landed.count() == 6
+    order = [r.record for r in landed.filter("request_key = 'league=4&season=2021'").orderBy("pos").collect()]
+    assert order == ['{"r":6}', '{"r":7}', '{"r":8}']
