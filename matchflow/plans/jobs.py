@@ -375,8 +375,14 @@ def predict_player_shots(spark: SparkSession, root: str) -> DataFrame:
     coefs = _player_coefs(lake)
     recent = K.player_recent(lake.players, lake.matches)
     if coefs is None:
-        recent = recent.withColumn("n", F.lit(None).cast("bigint"))
-    return MK.predict_player_shots(lake.feed("shot_requests"), recent, coefs or {})
+        # No fitted model: every request gets status 'no_model' and null values.
+        rows = MK.predict_player_shots(lake.feed("shot_requests"), recent, {})
+        return rows.select(
+            "request_id",
+            F.lit("no_model").alias("status"),
+            *[F.lit(None).cast("double").alias(c) for c in ("lam", "p_1", "p_2", "p_3", "recent_mean")],
+        )
+    return MK.predict_player_shots(lake.feed("shot_requests"), recent, coefs)
 
 
 def predict_team_shooters(spark: SparkSession, root: str) -> DataFrame:
