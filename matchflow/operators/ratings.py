@@ -83,8 +83,8 @@ def team_pools(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError(f"team pools did not converge within {max_rounds} rounds")
 
 
 ELO_OUTPUT = T.StructType(
