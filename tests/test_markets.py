@@ -10,6 +10,7 @@ import math
 import pytest
 
 from matchflow.operators import markets as MK
+from matchflow.operators.snapshots import player_recent
 from matchflow.plans import jobs
 from matchflow.plans.lake import Lake
 
@@ -83,3 +84,35 @@ def test_report_matches_single_markets(features):
     for rid, r in report.items():
         assert r.p_home == pytest.approx(rates[rid].p_home, abs=1e-12)
         assert r.modal_score == rates[rid].modal_score
+
+
+PLAYER_COEFS = {
+    "intercept": -0.9,
+    "player_shots_on_avg": 0.35,
+    "player_shots_total_avg": 0.05,
+    "player_minutes_avg": 0.002,
+    "is_home": 0.08,
+}
+
+
+def test_player_shot_markets(spark, medium):
+    lake = Lake(spark, medium)
+    recent = player_recent(lake.players, lake.matches)
+    requests = lake.feed("shot_requests")
+    history = {r.player_id: r for r in recent.collect()}
+    asked = {r.request_id: r for r in requests.collect()}
+    got = MK.predict_player_shots(requests, recent, PLAYER_COEFS).collect()
+    assert len(got) == len(asked)
+    for row in got:
+        req = asked[row.request_id]
+        h = history.get(req.player_id)
+        if h is None:
+            assert row.status == "no_history" and row.lam is None and row.p_1 is None
+            continue
+        lam = math.exp(
+            -0.9 + 0.35 * h.shots_on_avg + 0.05 * h.shots_total_avg + 0.002 * h.minutes_avg + 0.08 * float(req.is_home)
+        )
+        assert row.lam == pytest.approx(lam, rel=1e-12)
+        assert row.recent_mean == pytest.approx(h.shots_on_avg)
+        for k, p in ((1, row.p_1), (2, row.p_2), (3, row.p_3)):
+            assert p == pytest.approx(p_over(lam, k - 0.5), abs=1e-12)
