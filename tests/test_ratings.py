@@ -122,3 +122,22 @@ def test_strength_of_schedule_matches_loop(spark, data_dir, folder):
         wh, wa = want[int(row.match_id)]
         for g, w in ((row.home_sos, wh), (row.away_sos, wa)):
             assert (w is None and pd.isna(g)) or math.isclose(g, w, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_elo_ranking_orders_latest_ratings(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    gold = gold_rows(spark, root)
+    pre = brute_elo(gold)
+    last: dict[int, float] = {}
+    for row in gold.itertuples():
+        h, a = pre[int(row.match_id)]
+        last[int(row.home_team_id)], last[int(row.away_team_id)] = h, a
+    names = {int(r.team_id): r.team_name for r in jobs.team_directory(spark, root).collect()}
+    order = sorted(last, key=lambda t: (-round(last[t], 9), t))[:20]
+    got = jobs.elo_ranking(spark, root).orderBy("rank").collect()
+    assert [r.rank for r in got] == list(range(1, len(order) + 1))
+    assert [int(r.team_id) for r in got] == order
+    assert [r.team_name for r in got] == [names.get(t) for t in order]
+    for r in got:
+        assert r.elo == pytest.approx(last[int(r.team_id)], abs=1e-9)
