@@ -387,10 +387,14 @@ def predict_player_shots(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_team_shooters(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    coefs = _player_coefs(lake) or {}
+    coefs = _player_coefs(lake)
     recent = K.player_recent(lake.players, lake.matches)
     shooters = K.top_shooters(lake.players, lake.matches)
-    return MK.predict_team_shooters(lake.feed("forecast_requests"), shooters, recent, coefs)
+    top = MK.predict_team_shooters(lake.feed("forecast_requests"), shooters, recent, coefs or {})
+    if coefs is None:
+        # No fitted model: the shooters keep their places (by player id) with null rates.
+        top = top.withColumn("lam", F.lit(None).cast("double")).withColumn("p_1", F.lit(None).cast("double"))
+    return top
 
 
 def predict_matches(spark: SparkSession, root: str) -> DataFrame:
