@@ -7,12 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import packing, sharding, token_files
+from matchflow.llm import decontamination, line_quality, packing, sharding, token_files, url_rules
 from matchflow.llm.tokenize import read_vocabulary
 from matchflow.plans.lake import fresh_folder
 from matchflow.session import table_path
 
 
+#: The site's listed URL rules: verdict, and host with path.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -39,3 +43,20 @@ def byte_balanced_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Documents packed into sequences of 2048 tokens beside their lexical neighbours."""
     return packing.pack_documents(_table(spark, root, "documents"), _vocabulary("byte_bpe_50k.json"), end_id=1, length=2048)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of documents that repeat a benchmark item, exactly or nearly."""
+    return decontamination.contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block for every page's url."""
+    return url_rules.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def line_first_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept after its bad lines are dropped."""
+    return line_quality.judge_documents(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_words"
+    )
