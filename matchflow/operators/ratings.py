@@ -4,9 +4,7 @@ Elo is not a window function: every update reads the opponent's current
 rating, so a match couples two teams' histories.  Only teams that never
 meet, directly or through others, are independent.  The job therefore
 
-1. finds connected pools of teams with min-label propagation over the
-   distinct team pairs (a DataFrame loop whose round count grows with the
-   log of the pool diameter thanks to pointer jumping), then
+1. finds connected pools of teams over the distinct team pairs, then
 2. hash-partitions a narrow projection of the matches by pool, sorts
    each partition by (pool, kickoff, match_id) and folds it with
    ``mapInArrow``.  The fold streams Arrow batches and keeps one number
@@ -21,70 +19,23 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchflow import params
+from matchflow.operators.components import connected_components
 from matchflow.operators.silver import gold_matches
-from matchflow.session import checkpoint_root, configured_checkpoint_dir
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut the plan of an iterative step: reliable checkpoint if configured, else cache."""
-    spark = df.sparkSession
-    if configured_checkpoint_dir(spark):
-        checkpoint_root(spark)
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
-def team_pools(matches: DataFrame, max_rounds: int = 64) -> DataFrame:
+def team_pools(matches: DataFrame) -> DataFrame:
     """(team_id, pool_id): pool_id is the smallest team id in the team's connected pool.
 
     Teams are linked by every gold match (known kickoff, both scores).
     """
-    gold = gold_matches(matches)
-    pairs = (
-        gold.select(
-            F.least("home_team_id", "away_team_id").alias("a"),
-            F.greatest("home_team_id", "away_team_id").alias("b"),
-        )
-        .filter(F.col("a").isNotNull() & F.col("b").isNotNull())
-        .distinct()
-    )
-    edges = _materialize(
-        pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-            pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-        )
-    )
-    labels = _materialize(
-        edges.select(F.col("src").alias("team_id")).distinct().withColumn("pool_id", F.col("team_id"))
-    )
-    for _ in range(max_rounds):
-        offered = edges.join(labels, edges["src"] == labels["team_id"]).select(
-            F.col("dst").alias("team_id"), F.col("pool_id")
-        )
-        merged = labels.unionByName(offered).groupBy("team_id").agg(F.min("pool_id").alias("pool_id"))
-        parent = merged.select(F.col("team_id").alias("_p"), F.col("pool_id").alias("_pp"))
-        jumped = merged.join(parent, merged["pool_id"] == parent["_p"], "left").select(
-            "team_id", F.least(F.col("pool_id"), F.coalesce(F.col("_pp"), F.col("pool_id"))).alias("pool_id")
-        )
-        jumped = _materialize(jumped)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "team_id")
-            .filter(F.col("n.pool_id") != F.col("o.pool_id"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"team pools did not converge within {max_rounds} rounds")
+    pairs = gold_matches(matches).select("home_team_id", "away_team_id").distinct()
+    linked = connected_components(pairs, "home_team_id", "away_team_id")
+    return linked.select(F.col("node").alias("team_id"), F.col("component").alias("pool_id"))
 
 
 ELO_OUTPUT = T.StructType(

@@ -10,8 +10,8 @@ checkpoint folder for the few places that cut lineage.
 from __future__ import annotations
 
 import os
-import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session running these jobs should carry.
@@ -91,21 +91,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return checkpoint_root(spark)
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder name under the shared checkpoint root for this run."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a short plan.
+    """Materialise ``df`` and return a short plan, so that a loop's plan does not grow with its rounds.
 
-    Used by iterative jobs (connected components) so each round's plan
-    does not grow with the number of rounds.  Reliable checkpoints survive
-    executor loss, unlike local checkpoints.
+    With a shared checkpoint folder this is a reliable checkpoint, which
+    survives the loss of executors; a single machine without one caches.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if configured_checkpoint_dir(df.sparkSession):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out.count()
+    return out
 
 
 def table_path(root: str, name: str) -> str:
