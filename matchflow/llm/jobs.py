@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import decontamination, line_quality, packing, sharding, token_files, url_rules
+from matchflow.llm import decontamination, line_quality, near_duplicates, packing, sharding, token_files, url_rules
 from matchflow.llm.tokenize import read_vocabulary
 from matchflow.plans.lake import fresh_folder
 from matchflow.session import table_path
@@ -60,3 +60,8 @@ def line_first_quality(spark: SparkSession, root: str) -> DataFrame:
     return line_quality.judge_documents(_table(spark, root, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "kept_words"
     )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles, and the one kept of each."""
+    return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, percent=85)
