@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchflow.llm import decontamination, line_quality, near_duplicates, packing, sharding, token_files, url_rules
+from matchflow.llm import (
+    decontamination,
+    line_quality,
+    masked_model,
+    near_duplicates,
+    packing,
+    repeated_text,
+    sharding,
+    token_files,
+    toxicity,
+    url_rules,
+)
 from matchflow.llm.tokenize import read_vocabulary
 from matchflow.plans.lake import fresh_folder
 from matchflow.session import table_path
@@ -65,3 +76,23 @@ def line_first_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles, and the one kept of each."""
     return near_duplicates.near_duplicates(_table(spark, root, "documents"), size=3, percent=85)
+
+
+def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once strings of 100 bytes that occur earlier are cut out."""
+    return repeated_text.removal_report(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the labels, by hashed id, is held out from the fit."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def masked_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Masked pseudo-likelihood of every document under a network trained on all of them."""
+    docs = _table(spark, root, "documents")
+    return masked_model.score_documents(docs, masked_model.fit_network(docs))

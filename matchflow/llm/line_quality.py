@@ -53,9 +53,21 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Each row is judged on its own: repeated rows and null ids get their own
     result, and an empty table gives none.
     """
+    return _judged(docs, text_col, least_words, least_kept).select(F.col(f"row.{id_col}").alias("doc_id"), "*").drop("row")
+
+
+def clean_documents(docs: DataFrame, text_col: str = "text", least_words: int = 50, least_kept: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns and the clean text."""
+    judged = _judged(docs, text_col, least_words, least_kept)
+    # An explode keeps the verdict a computed column; as a filter it would be pushed below the steps it is computed in.
+    kept = judged.select("row", F.explode(F.when(F.col("kept"), F.array("clean_text"))).alias("clean_text"))
+    return kept.select(*[(F.col("clean_text") if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns])
+
+
+def _judged(docs: DataFrame, text_col: str, least_words: int, least_kept: float) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    rows = rows.select("doc_id", "text", _words(text).alias("words"), F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), docs[text_col].alias("text"))
+    rows = rows.select("row", "text", _words(text).alias("words"), F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("lines"))
     windows = F.when(
         F.size("words") >= 3,
         F.transform(
@@ -64,7 +76,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ),
     ).otherwise(F.expr("cast(array() as array<struct<hash: bigint, at: int>>)"))
     rows = rows.select(
-        "doc_id", "text", "lines",
+        "row", "text", "lines",
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.array_sort(windows).alias("windows"),
@@ -75,7 +87,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     failed = F.zip_with("lines", "line_words", line_fails)
     rows = rows.select(
-        "doc_id", "text", "lines", "n_words", "word_chars", "line_words",
+        "row", "text", "lines", "n_words", "word_chars", "line_words",
         F.array_sort(F.transform(found_twice, lambda w: w.at)).alias("repeats"),
         failed.alias("failed"),
     )
@@ -83,12 +95,12 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     kept_words = F.aggregate(F.zip_with("line_words", "failed", lambda n, bad: F.when(bad, 0).otherwise(n)), F.lit(0), operator.add)
     clean = F.array_join(F.filter("lines", lambda x, i: ~F.get("failed", i)), "\n")
     rows = rows.select(
-        "doc_id", "n_words", "word_chars",
+        "row", "n_words", "word_chars",
         F.char_length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.aggregate(covered, F.lit(0), operator.add).cast("long").alias("n_repeat_words"),
         kept_words.cast("long").alias("kept_words"),
-        F.when(F.col("text").isNotNull(), clean).alias("clean_text"),
+        F.when(F.exists("failed", lambda bad: bad), clean).otherwise(F.col("text")).alias("clean_text"),
     )
     base = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return rows.withColumn("base_failed", base).withColumn(
