@@ -8,6 +8,7 @@ comma or full stop that ends it), so the pieces' ids joined are the ids of the w
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,11 +17,17 @@ PIECES = re.compile(r"[ \t-\r]*+[^\W\d_]++(?=[.,]?[ \t-\r])|[ \t-\r]*[^ \t-\r]+|
 #: White space outside ASCII and the control characters that regex dialects class differently: such texts are encoded whole.
 ODD_BLANKS = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 MOST_PIECES = 700_000
-JOINED = 4000
+JOINED = 1000
+
+
+def _byte_letter(byte: int) -> str:
+    """The character that stands for a byte above 127 in byte-level vocabularies: its own if printable, else one after 255."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return chr(256 + hidden.index(byte)) if byte in hidden else chr(byte)
 
 
 class TextEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids with a ``tokenizers`` vocabulary file's content."""
+    """Encodes texts to little-endian unsigned 32-bit ids with the content of a byte-level BPE vocabulary file."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -29,18 +36,38 @@ class TextEncoder:
         self.mark_id, mark = next(iter(special.items()), (None, None))
         self.mark = mark and mark.content
         self.known: dict[str, bytes] = {}
+        self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        # How the vocabulary writes a blank before a word (some drop it), and every byte above ASCII.
+        self.space = split(" a")[0][0][:-1]
+        self.letters = {b: _byte_letter(b) for b in range(128, 256)}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces, many in one call: a special token between two keeps them apart."""
-        for i in range(0, len(pieces), JOINED):
-            part = pieces[i : i + JOINED]
-            ids = np.array(self.tokenizer.encode(self.mark.join(part), add_special_tokens=False).ids, "<u4")
+        """Encode new pieces: plain words by the vocabulary's merges alone, the rest many in one call.
+
+        A special token between two pieces of one call keeps them apart.
+        """
+        rest = []
+        merge, known = self.tokenizer.model.tokenize, self.known
+        for piece in pieces:
+            word = piece[1:] if piece[0] == " " else piece
+            if self.normalize and word.isalpha():
+                word = self.normalize(word)
+            if not word.isalpha():
+                rest.append(piece)
+                continue
+            # Byte-level vocabularies write each UTF-8 byte as one printable character.
+            word = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            known[piece] = array("I", [t.id for t in merge(self.space + word if piece[0] == " " else word)]).tobytes()
+        for i in range(0, len(rest), JOINED):
+            part = rest[i : i + JOINED]
+            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
             data, at = ids.tobytes(), 0
             for piece, end in zip(part, [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), len(data)], strict=True):
-                self.known[piece] = data[at:end]
+                known[piece] = data[at:end]
                 at = end + 4
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
