@@ -43,30 +43,31 @@ def encode_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame
     return text_rows(docs).mapInArrow(encode, "doc_id long, ids binary")
 
 
-def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int]:
-    """Documents of the whole corpus that hold each id, and the number of documents.
+def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, int]:
+    """Documents of the whole corpus that hold each id, and the numbers of documents and ids.
 
     The vector has one entry for each vocabulary id, however large the corpus.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = np.zeros(1, np.int64), 0
+        found, n, size = np.zeros(1, np.int64), 0, 0
         for batch in batches:
             for ids in batch.column("ids"):
-                ids = np.unique(np.frombuffer(ids.as_buffer(), "<u4"))
+                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                size += len(ids)
+                ids = np.unique(ids)
                 if ids[-1] >= len(found):
                     found = np.concatenate([found, np.zeros(int(ids[-1]) + 1 - len(found), np.int64)])
                 found[ids] += 1
             n += batch.num_rows
         terms = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, -1)), pa.array(np.append(found[terms], n))], ["term", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(terms, [-1, -2])), pa.array(np.append(found[terms], [n, size]))], ["term", "n"])
 
     rows = encoded.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     terms, counts = rows.column("term").to_numpy(), rows.column("n").to_numpy()
-    total = int(counts[terms < 0].sum())
     out = np.zeros(int(terms.max(initial=0)) + 1, np.int64)
     out[terms[terms >= 0]] = counts[terms >= 0]
-    return out, total
+    return out, int(counts[terms == -1].sum()), int(counts[terms == -2].sum())
 
 
 class LexicalIndex:
@@ -140,9 +141,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, length: in
     kept, ties go to the document that comes first, and an empty table gives no pieces.
     """
     encoded = written(encode_documents(docs, vocabulary, end_id), "packing-tokens")
-    frequency, total = document_frequencies(encoded)
-    tokens = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    mean = max(1.0, tokens / 4 / max(1, total))
+    frequency, total, tokens = document_frequencies(encoded)
+    mean = max(1.0, tokens / max(1, total))
 
     def pack(ids: list[np.ndarray], names: list[int | None], base: int) -> tuple[pa.RecordBatch, int]:
         sizes = [len(x) for x in ids]

@@ -107,7 +107,8 @@ def balanced_shards(docs: DataFrame, shards: int = 16, bucket_groups: int = BUCK
     A document's size is its UTF-8 length plus one; a null text has no bytes.
     Documents of equal text stay in one shard, unless together they are larger
     than a whole shard's share: such a group is dealt out in parts of about
-    that share or less.  ``slot`` numbers each shard's rows from 0.  Rows with
+    that share or less.  Balance needs buckets that are large beside any one
+    text: ``bucket_groups`` of them are combined at a time.  ``slot`` numbers each shard's rows from 0.  Rows with
     null or repeated ids are placed like any others; an empty table gives none.
     """
     rows = text_rows(docs)

@@ -1,8 +1,9 @@
 """Whole texts to token ids, with pieces of text that recur encoded once per worker.
 
-A text falls into pieces at places where every supported vocabulary also
-splits (before white space that follows a word, and between a word and a
-comma or full stop that ends it), so the pieces' ids joined are the ids of the whole text.
+A text falls into pieces at single blanks, single line ends, and before a
+comma or full stop that ends a word.  Byte-level vocabularies split there too,
+so the pieces' ids joined are the ids of the whole text.  Texts with other
+white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
-PIECES = re.compile(r"[ \t-\r]*+[^\W\d_]++(?=[.,]?[ \t-\r])|[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
 #: White space outside ASCII and the control characters that regex dialects class differently: such texts are encoded whole.
 ODD_BLANKS = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
 MOST_PIECES = 700_000
-JOINED = 1000
 
 
 def _byte_letter(byte: int) -> str:
@@ -26,66 +25,67 @@ def _byte_letter(byte: int) -> str:
     return chr(256 + hidden.index(byte)) if byte in hidden else chr(byte)
 
 
+class _Pieces(dict):
+    """Ids of the pieces seen so far; a new piece is encoded when it is first looked up.
+
+    ``lead`` is the blank before every piece, or nothing for pieces that begin a text or line.
+    """
+
+    def __init__(self, encoder: TextEncoder, lead: str):
+        self.encoder, self.lead = encoder, lead
+
+    def __missing__(self, piece: str) -> bytes:
+        own = self.encoder
+        word = own.normalize(piece) if own.normalize and piece.isalpha() else piece
+        if word.isalpha():
+            # Byte-level vocabularies write each UTF-8 byte as one printable character.
+            word = word if word.isascii() else word.encode().decode("latin-1").translate(own.letters)
+            ids = array("I", [t.id for t in own.merge((own.space if self.lead else "") + word)]).tobytes()
+        elif piece[-1:] in (",", ".") and piece[:-1].isalpha():
+            ids = self[piece[:-1]] + own.line_start[piece[-1]]
+        elif piece.count("\n") == 1 and piece[0] != "\n" != piece[-1]:
+            before, after = piece.split("\n")
+            ids = self[before] + own.line_end + own.line_start[after]
+        else:
+            ids = own.whole(self.lead + piece)
+        self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with the content of a byte-level BPE vocabulary file."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        special = self.tokenizer.get_added_tokens_decoder()
-        self.specials = [t.content for t in special.values()]
-        self.mark_id, mark = next(iter(special.items()), (None, None))
-        self.mark = mark and mark.content
-        self.known: dict[str, bytes] = {}
+        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
-        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = self.tokenizer.model.tokenize
         # How the vocabulary writes a blank before a word (some drop it), and every byte above ASCII.
-        self.space = split(" a")[0][0][:-1]
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
         self.letters = {b: _byte_letter(b) for b in range(128, 256)}
+        self.line_end = self.whole("\n")
+        self.forget()
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: plain words by the vocabulary's merges alone, the rest many in one call.
-
-        A special token between two pieces of one call keeps them apart.
-        """
-        rest = []
-        merge, known = self.tokenizer.model.tokenize, self.known
-        for piece in pieces:
-            word = piece[1:] if piece[0] == " " else piece
-            if self.normalize and word.isalpha():
-                word = self.normalize(word)
-            if not word.isalpha():
-                rest.append(piece)
-                continue
-            # Byte-level vocabularies write each UTF-8 byte as one printable character.
-            word = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            known[piece] = array("I", [t.id for t in merge(self.space + word if piece[0] == " " else word)]).tobytes()
-        for i in range(0, len(rest), JOINED):
-            part = rest[i : i + JOINED]
-            ids = np.array(self.tokenizer.encode_batch_fast([self.mark.join(part)], add_special_tokens=False)[0].ids, "<u4")
-            data, at = ids.tobytes(), 0
-            for piece, end in zip(part, [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), len(data)], strict=True):
-                known[piece] = data[at:end]
-                at = end + 4
+    def forget(self) -> None:
+        self.line_start, self.after_blank = _Pieces(self, ""), _Pieces(self, " ")
+
+    def whole(self, text: str) -> bytes:
+        """The text's ids by the library alone."""
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (null: none) as bytes."""
-        split: list[list[str] | bytes] = []
-        fresh: set[str] = set()
-        if len(self.known) > MOST_PIECES:
-            self.known.clear()
+        if len(self.after_blank) > MOST_PIECES:
+            self.forget()
+        out = []
         for text in texts:
             text = text or ""
-            if self.mark is None or ODD_BLANKS.search(text) or any(s in text for s in self.specials):
-                split.append(self._whole(text))
+            if not text or "  " in text or text[-1] == " " or ODD_BLANKS.search(text) or any(s in text for s in self.specials):
+                out.append(self.whole(text))
             else:
-                pieces = PIECES.findall(text)
-                fresh.update(pieces)
-                split.append(pieces)
-        self._learn([p for p in fresh if p not in self.known])
-        return [p if isinstance(p, bytes) else b"".join(map(self.known.__getitem__, p)) for p in split]
+                first, *rest = text.split(" ")
+                out.append(self.line_start[first] + b"".join(map(self.after_blank.__getitem__, rest)))
+        return out
 
 
 _encoders: dict[int, TextEncoder] = {}
