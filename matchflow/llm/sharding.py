@@ -77,11 +77,16 @@ def _combine(nodes: DataFrame) -> DataFrame:
 
 
 def assign_groups(groups: DataFrame, shards: int, bucket_groups: int = BUCKET_GROUPS) -> DataFrame:
-    """(node, weight) with distinct nodes to (node, shard)."""
+    """(node, weight) with distinct nodes to (node, shard).
+
+    Groups larger than a hundredth of a shard's share, at most 100 for each
+    shard, meet in the first bucket, whose small groups even them out.
+    """
     alone = F.array(F.col("weight"), *[F.lit(0).cast("long")] * (shards - 1))
-    count = groups.count()
+    count, total = groups.agg(F.count("*"), F.sum("weight")).first()
     buckets = max(1, ceil(count / bucket_groups))
-    level = groups.select(F.pmod(F.xxhash64("node"), F.lit(buckets)).alias("bucket"), "node", "weight", alone.alias("sums"))
+    large = F.col("weight") * (100 * shards) > F.lit(total or 0)
+    level = groups.select(F.when(large, 0).otherwise(F.pmod(F.xxhash64("node"), F.lit(buckets))).alias("bucket"), "node", "weight", alone.alias("sums"))
     slots = written(_combine(level), "shard-groups")
     placed = level.select("bucket", "node", "weight").join(slots.select("node", F.col("slots")[0].alias("shard")), "node")
     while buckets > 1:
@@ -107,8 +112,7 @@ def balanced_shards(docs: DataFrame, shards: int = 16, bucket_groups: int = BUCK
     A document's size is its UTF-8 length plus one; a null text has no bytes.
     Documents of equal text stay in one shard, unless together they are larger
     than a whole shard's share: such a group is dealt out in parts of about
-    that share or less.  Balance needs buckets that are large beside any one
-    text: ``bucket_groups`` of them are combined at a time.  ``slot`` numbers each shard's rows from 0.  Rows with
+    that share or less.  ``slot`` numbers each shard's rows from 0.  Rows with
     null or repeated ids are placed like any others; an empty table gives none.
     """
     rows = text_rows(docs)
