@@ -150,16 +150,8 @@ def count_distribution_array(lam: Column, cap: int) -> Column:
 
 
 def distribution_mode(dist: Column) -> Column:
-    """The k with the largest p in a count distribution, lowest k on ties."""
+    """The k with the largest p in a count distribution, lowest k on ties (to 12 decimals)."""
     best = F.array_max(
-        F.transform(dist, lambda e: F.named_struct(F.lit("p"), e["p"], F.lit("nk"), F.lit(0) - e["k"]))
+        F.transform(dist, lambda e: F.named_struct(F.lit("p"), F.round(e["p"], 12), F.lit("nk"), F.lit(0) - e["k"]))
     )
     return (F.lit(0) - best["nk"]).cast("int")
-
-
-def glm_rate(intercept: Column, terms: list[tuple[Column, Column]]) -> Column:
-    """Log-link rate ``exp(b0 + Σ b·x)``."""
-    linear = intercept
-    for coef, x in terms:
-        linear = linear + coef * x
-    return F.exp(linear)

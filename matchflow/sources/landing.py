@@ -112,9 +112,7 @@ def inject_request_fields(records: DataFrame) -> DataFrame:
     record does not already carry it.
     """
     fixture = F.regexp_extract(F.col("request_key"), r"(?:^|&)fixture=(\d+)", 1)
-    has_key = F.get_json_object(F.col("record"), "$.fixture_id").isNotNull() | F.col("record").rlike(
-        r'"fixture_id"\s*:'
-    )
+    has_key = F.coalesce(F.array_contains(F.json_object_keys("record"), "fixture_id"), F.lit(False))
     empty_object = F.col("record").rlike(r"^\s*\{\s*\}\s*$")
     injected = F.when(
         empty_object, F.concat(F.lit('{"fixture_id":'), fixture, F.lit("}"))

@@ -90,3 +90,10 @@ def test_pmf_matches_closed_form(spark):
             expect = math.exp(k * math.log(lam) - lam - math.lgamma(k + 1))
             assert r["p"][k] == pytest.approx(expect, rel=1e-9, abs=1e-300)
         assert sum(r["p"]) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_mode_takes_the_lowest_count_on_a_tie(spark):
+    """At a rate of 4, counts 3 and 4 are equally likely."""
+    rows = spark.createDataFrame([(4.0,), (2.0,), (2.5,)], "lam double")
+    dist = rows.select(P.count_distribution_array(F.col("lam"), 10).alias("dist"))
+    assert [r[0] for r in dist.select(P.distribution_mode(F.col("dist"))).collect()] == [3, 1, 2]

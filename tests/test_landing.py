@@ -7,6 +7,7 @@ distinct text in a known order.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -86,3 +87,11 @@ def test_stream_resumes_without_duplicates(spark):
     assert landed.count() == 6
     order = [r.record for r in landed.filter("request_key = 'league=4&season=2021'").orderBy("pos").collect()]
     assert order == ['{"r":6}', '{"r":7}', '{"r":8}']
+
+
+def test_request_field_is_added_unless_the_record_itself_has_it(spark):
+    """A field of the same name inside a nested object does not count."""
+    records = ['{"type":"Card","link":{"fixture_id":5}}', '{"fixture_id":7}', "{}"]
+    rows = spark.createDataFrame([("fixture=9", r) for r in records], "request_key string, record string")
+    got = [json.loads(r.record) for r in LD.inject_request_fields(rows).collect()]
+    assert got == [{"fixture_id": 9, "type": "Card", "link": {"fixture_id": 5}}, {"fixture_id": 7}, {"fixture_id": 9}]
