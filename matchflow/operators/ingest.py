@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchflow import params
+from matchflow.operators.training import global_rank
 
 
 def resolve_league_specs(
@@ -103,11 +104,31 @@ def _gap_rows(
     expanded = pairs.select("*", F.inline(eps)).withColumn(
         "request_key", F.concat(F.lit("fixture="), F.col("match_id").cast("string"))
     )
-    landed = manifest.select("endpoint", "request_key").distinct()
-    return expanded.join(landed, ["endpoint", "request_key"], "left_anti")
+    # Overlapping specs target a fixture more than once: it is asked for at its first place only.
+    first = expanded.groupBy("endpoint", "request_key").agg(F.min(F.struct(*GAP_ORDER)).alias("_first"))
+    return _not_landed(first.select("endpoint", "request_key", "_first.*"), manifest)
+
+
+def _not_landed(requests: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Requests without a manifest row; one with no records counts as landed."""
+    return requests.join(manifest.select("endpoint", "request_key").distinct(), ["endpoint", "request_key"], "left_anti")
 
 
 GAP_ORDER = ["spec_id", "league_id", "season", "match_id", "ep_pos"]
+SEASON_ENDPOINTS = ("teams", "standings")
+
+
+def season_requests(targets: DataFrame, manifest: DataFrame, endpoints: Sequence[str] = SEASON_ENDPOINTS) -> DataFrame:
+    """Requests still to make once per targeted league season, such as its teams and standings, in target order."""
+    seasons = targets.groupBy("league_id", "season").agg(F.min("spec_id").alias("spec_id"))
+    each = F.posexplode(F.array(*[F.lit(e) for e in endpoints])).alias("ep_pos", "endpoint")
+    requests = seasons.select("*", each).withColumn("request_key", _season_key())
+    ranked = global_rank(_not_landed(requests, manifest), ["spec_id", "league_id", "season", "ep_pos"])
+    return ranked.select((F.col("rank") + 1).alias("rank"), "endpoint", "request_key")
+
+
+def _season_key() -> Column:
+    return F.concat(F.lit("league="), F.col("league_id").cast("string"), F.lit("&season="), F.col("season").cast("string"))
 
 
 def backfill_gaps(
@@ -181,10 +202,9 @@ def ingest_plan(
         F.lit(0).cast("bigint").alias("match_id"),
         F.lit(0).alias("ep_pos"),
         F.lit("fixtures").alias("endpoint"),
-        F.concat(F.lit("league="), F.col("league_id").cast("string"), F.lit("&season="), F.col("season").cast("string")).alias(
-            "request_key"
-        ),
-    ).join(manifest.select("endpoint", "request_key").distinct(), ["endpoint", "request_key"], "left_anti")
+        _season_key().alias("request_key"),
+    )
+    fixture_requests = _not_landed(fixture_requests, manifest)
     details = _gap_rows(targets, fixture_feed, manifest, endpoints).select(
         F.lit(1).alias("_phase"), "spec_id", "league_id", "season", "match_id", "ep_pos", "endpoint", "request_key"
     )

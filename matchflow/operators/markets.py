@@ -430,6 +430,39 @@ def predict_corners(
     return _line_markets(features, ok, lam, lines)
 
 
+def card_corner_distributions(features: DataFrame, models: Mapping[str, Mapping[str, float] | None]) -> DataFrame:
+    """Mass per count, the tail from the cap on and the likeliest count, per request and market.
+
+    ``models`` holds the coefficients of 'cards' and 'corners'.  A market
+    without a model, or a request without the history it needs, has no rows.
+    """
+    markets = []
+    for name, rate, cap in (("cards", card_rate, params.CARD_CAP), ("corners", corner_rate, params.CORNER_CAP)):
+        if models.get(name):
+            ok, lam = rate(models[name])
+            markets.append(F.struct(F.lit(name).alias("market"), F.lit(cap).alias("cap"), F.when(ok, lam).alias("lam")))
+    schema = "array<struct<market:string,cap:int,lam:double>>"
+    rates = features.select("request_id", F.inline(F.array(*markets).cast(schema))).where("lam IS NOT NULL")
+    masses = rates.withColumn("masses", P.pmf_array(F.col("lam"), F.col("cap")))
+    top = F.array_max(F.transform("masses", lambda p: F.round(p, 12)))
+    mode = F.array_position(F.transform("masses", lambda p: F.round(p, 12)), top) - 1
+    tail = F.greatest(F.lit(0.0), 1 - P.array_sum(F.slice("masses", 1, F.col("cap"))))
+    at_cap = F.col("k") == F.col("cap")
+    return (
+        masses.select("*", mode.cast("int").alias("mode"), tail.alias("tail"))
+        .select("*", F.posexplode("masses").alias("k", "mass"))
+        .select(
+            "request_id",
+            "market",
+            "k",
+            F.concat(F.col("k").cast("string"), F.when(at_cap, "+").otherwise("")).alias("label"),
+            "lam",
+            F.when(at_cap, F.col("tail")).otherwise(F.col("mass")).alias("p"),
+            "mode",
+        )
+    )
+
+
 def predict_player_shots(requests: DataFrame, recent: DataFrame, coefs: Mapping[str, float]) -> DataFrame:
     """Shots-on-target rate and P(>=1, 2, 3) per requested player; 'no_history' without history."""
     joined = requests.select("request_id", "player_id", F.col("is_home").cast("int").alias("is_home")).join(

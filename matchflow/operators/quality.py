@@ -145,3 +145,30 @@ def gate_is_open(report: DataFrame) -> bool:
     """Read whether the gate is open from a report (one small action)."""
     row = report.agg(F.min(F.col("gate_open").cast("int"))).collect()[0][0]
     return bool(row) if row is not None else False
+
+
+def score_reconciliation(matches: DataFrame, event_feed: DataFrame) -> DataFrame:
+    """Each match's score against the goals of its newest landed event list; ``difference`` 0 means they agree.
+
+    A missed penalty is landed as a goal event but does not count.  Rows
+    landed twice count once.  One grouping per landing and one per match
+    count the goals, so no event is joined.
+    """
+    goal = (F.col("type") == "Goal") & ~F.col("detail").eqNullSafe("Missed Penalty")
+    landings = (
+        event_feed.distinct()
+        .groupBy("fixture_id", "batch", "landed_at")
+        .agg(F.count(F.when(goal, 1)).alias("goals"))
+    )
+    newest = landings.groupBy(F.col("fixture_id").alias("match_id")).agg(F.max(F.struct("batch", "landed_at", "goals")).alias("newest"))
+    score = F.col("home_goals") + F.col("away_goals")
+    return (
+        matches.where(score.isNotNull())
+        .join(newest, "match_id")
+        .select(
+            "match_id",
+            score.alias("score_goals"),
+            F.col("newest.goals").alias("event_goals"),
+            (F.col("newest.goals") - score).alias("difference"),
+        )
+    )

@@ -125,3 +125,24 @@ def elo_ratings(
     if with_post:
         cols += ["home_elo_post", "away_elo_post"]
     return folded.select(*cols)
+
+
+def elo_history(rated: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each team's rating before and after every gold match: two rows per match.
+
+    ``rated`` is the result of ``elo_ratings`` with the ratings after the match.
+    """
+    sides = F.array(
+        *[
+            F.struct(
+                F.lit(is_home).alias("is_home"),
+                F.col(f"{side}_team_id").alias("team_id"),
+                "kickoff_utc",
+                F.col(f"{side}_elo").alias("elo_before"),
+                F.col(f"{side}_elo_post").alias("elo_after"),
+            )
+            for is_home, side in ((1, "home"), (0, "away"))
+        ]
+    )
+    teams = matches.select("match_id", "kickoff_utc", "home_team_id", "away_team_id")
+    return rated.join(teams, "match_id").select("match_id", F.inline(sides))

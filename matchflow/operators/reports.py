@@ -122,7 +122,7 @@ def leaders_mean(players: DataFrame, measure: str, n: int = 15, min_rows: int =
         players.filter((F.col("player_id") != 0) & F.col(measure).isNotNull())
         .groupBy("player_id")
         .agg(
-            F.round(F.avg(measure), 2).alias("mean"),
+            F.round(F.avg(F.col(measure).cast("decimal(18,6)")), 2).cast("double").alias("mean"),
             F.count(F.lit(1)).alias("n"),
             F.min("player_name").alias("player_name"),
         )

@@ -9,18 +9,26 @@ small summary read back from it.
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.operators import backtest as BT
 from matchflow.operators import classifier as C
 from matchflow.operators import features as FE
 from matchflow.operators import ingest as I
 from matchflow.operators import markets as MK
 from matchflow.operators import quality as Q
+from matchflow.operators import ratings as R
 from matchflow.operators import reports as RP
 from matchflow.operators import runs as RU
 from matchflow.operators import silver as S
 from matchflow.operators import snapshots as K
+from matchflow.operators import standings
 from matchflow.operators import training as TR
 from matchflow.plans.lake import Lake, fresh_folder
 from matchflow.session import table_path
@@ -28,6 +36,8 @@ from matchflow.sources import feeds as SF
 from matchflow.sources import landing as LD
 from matchflow.streaming import landing_stream as ST
 
+log = logging.getLogger(__name__)
+
 
 # ------------------------------------------------------------------ silver
 
@@ -99,6 +109,16 @@ def match_context(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).context
 
 
+def season_table(spark: SparkSession, root: str) -> DataFrame:
+    return standings.season_table(Lake(spark, root).matches)
+
+
+def elo_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each team's rating before and after every gold match."""
+    lake = Lake(spark, root)
+    return R.elo_history(lake.elo_full, lake.matches)
+
+
 def elo_ratings(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).elo
 
@@ -292,6 +312,13 @@ def team_comparison(spark: SparkSession, root: str) -> DataFrame:
     return MK.team_comparison(_features(Lake(spark, root)))
 
 
+#: Each count model's training function and the feature table that it reads.
+COUNT_MODELS = {
+    "cards": (TR.cards_model, "card_features"),
+    "corners": (TR.corners_model, "corner_features"),
+    "player_shots": (TR.player_shots_model, "player_shot_features"),
+}
+
 # Small boosted-tree setting for the packaged forecast job; the full search is FULL_GRID.
 SERVING_GRID = ((3, 0.1, 20),)
 
@@ -318,6 +345,35 @@ def double_chance(spark: SparkSession, root: str) -> DataFrame:
     return MK.double_chance(predict_outcome(spark, root))
 
 
+def _train_count_model(lake: Lake, name: str, folder: str) -> DataFrame:
+    """Fit one count model and replace its coefficient table in ``folder``; a failed fit is recorded as skipped."""
+    train, table = COUNT_MODELS[name]
+    spark = lake.spark
+    features = getattr(lake, table)
+    try:
+        fitted = train(features)
+    except (Py4JJavaError, PySparkException, ArithmeticError) as failure:
+        log.warning("the %s model could not be fitted: %s", name, failure)
+        fitted = spark.createDataFrame([(name, "skipped", *[None] * 7)], TR.MODEL_OUTPUT)
+    path = f"{folder}/{name}.parquet"
+    fitted.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _coefficients(lake: Lake, name: str, models: str | None) -> dict[str, float] | None:
+    """Coefficients saved in the folder ``models``; trained and saved there only if there are none.
+
+    Without a folder the model is trained for this call.  None if it had too few rows.
+    """
+    if models:
+        try:
+            return _fitted(lake.spark.read.parquet(f"{models}/{name}.parquet"))
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return _fitted(_train_count_model(lake, name, models or fresh_folder(lake.spark, "count-models")))
+
+
 def _fitted(models: DataFrame) -> dict[str, float] | None:
     rows = models.filter(F.col("status") == "ok")
     if rows.isEmpty():
@@ -348,31 +404,34 @@ def _no_model(lines: DataFrame) -> DataFrame:
     )
 
 
-def predict_cards(spark: SparkSession, root: str) -> DataFrame:
+def predict_cards(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    coefs = _fitted(TR.cards_model(lake.card_features))
+    coefs = _coefficients(lake, "cards", models)
     feats = _features(lake)
     if coefs is None:
         return _no_model(MK.predict_cards(feats, {}))
     return MK.predict_cards(feats, coefs)
 
 
-def predict_corners(spark: SparkSession, root: str) -> DataFrame:
+def predict_corners(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    coefs = _fitted(TR.corners_model(lake.corner_features))
+    coefs = _coefficients(lake, "corners", models)
     feats = _features(lake)
     if coefs is None:
         return _no_model(MK.predict_corners(feats, {}))
     return MK.predict_corners(feats, coefs)
 
 
-def _player_coefs(lake: Lake) -> dict[str, float] | None:
-    return _fitted(TR.player_shots_model(lake.player_shot_features))
+def card_corner_distributions(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Full card and corner count distributions per requested fixture, from saved models where there are any."""
+    lake = Lake(spark, root)
+    saved = {name: _coefficients(lake, name, models) for name in ("cards", "corners")}
+    return MK.card_corner_distributions(_features(lake), saved)
 
 
-def predict_player_shots(spark: SparkSession, root: str) -> DataFrame:
+def predict_player_shots(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    coefs = _player_coefs(lake)
+    coefs = _coefficients(lake, "player_shots", models)
     recent = K.player_recent(lake.players, lake.matches)
     if coefs is None:
         # No fitted model: every request gets status 'no_model' and null values.
@@ -385,9 +444,9 @@ def predict_player_shots(spark: SparkSession, root: str) -> DataFrame:
     return MK.predict_player_shots(lake.feed("shot_requests"), recent, coefs)
 
 
-def predict_team_shooters(spark: SparkSession, root: str) -> DataFrame:
+def predict_team_shooters(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    coefs = _player_coefs(lake)
+    coefs = _coefficients(lake, "player_shots", models)
     recent = K.player_recent(lake.players, lake.matches)
     shooters = K.top_shooters(lake.players, lake.matches)
     top = MK.predict_team_shooters(lake.feed("forecast_requests"), shooters, recent, coefs or {})
@@ -397,7 +456,7 @@ def predict_team_shooters(spark: SparkSession, root: str) -> DataFrame:
     return top
 
 
-def predict_matches(spark: SparkSession, root: str) -> DataFrame:
+def predict_matches(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Full forecast report: one row per requested fixture with every market as a column.
 
     The fixture-level sections are one narrow projection per request; only
@@ -405,9 +464,7 @@ def predict_matches(spark: SparkSession, root: str) -> DataFrame:
     """
     lake = Lake(spark, root)
     feats = _features(lake)
-    card_coefs = _fitted(TR.cards_model(lake.card_features))
-    corner_coefs = _fitted(TR.corners_model(lake.corner_features))
-    player_coefs = _player_coefs(lake)
+    card_coefs, corner_coefs, player_coefs = (_coefficients(lake, name, models) for name in COUNT_MODELS)
     report = lake.feed("forecast_requests").select(
         "request_id", "fixture_id", "home_team_id", "away_team_id", "referee", "neutral"
     ).join(MK.forecast_report(feats, card_coefs, corner_coefs), "request_id")
@@ -428,6 +485,17 @@ def predict_matches(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ models and runs
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Scores by season of the goal forecast over all past matches."""
+    lake = Lake(spark, root)
+    return BT.forecast_backtest(BT.past_forecasts(lake.match_features), lake.matches)
+
+
+def forecast_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """How often results happened, by their forecast probability."""
+    return BT.forecast_calibration(BT.past_forecasts(Lake(spark, root).match_features))
+
+
 def temporal_folds(spark: SparkSession, root: str) -> DataFrame:
     return TR.temporal_folds(Lake(spark, root).match_features)
 
@@ -466,20 +534,15 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     return C.classifier_metrics(scored)
 
 
-RUN_SCHEMA = "run_id bigint, model_key string, run_at timestamp, status string, metric string, score double, n_train bigint"
+def train_count_models(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Fit the three count models, replace their coefficient tables in the folder ``models`` and append their runs.
 
-
-def train_count_models(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the three count models, write coefficient tables and append their runs."""
+    Forecast jobs given the same folder read these tables instead of training.
+    """
     lake = Lake(spark, root)
-    out = fresh_folder(spark, "count-models")
-    fitted = (
-        TR.cards_model(lake.card_features)
-        .unionByName(TR.corners_model(lake.corner_features))
-        .unionByName(TR.player_shots_model(lake.player_shot_features))
-    )
-    fitted.write.mode("overwrite").partitionBy("model_key").parquet(f"{out}/coefficients")
-    summary = TR.count_model_summary(spark.read.parquet(f"{out}/coefficients"))
+    out = models or fresh_folder(spark, "count-models")
+    fitted = [_train_count_model(lake, name, out) for name in COUNT_MODELS]
+    summary = TR.count_model_summary(reduce(DataFrame.unionByName, fitted))
     runs = summary.select(
         F.abs(F.xxhash64("model_key", F.current_timestamp())).alias("run_id"),
         "model_key",
@@ -588,6 +651,11 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return Q.score_reconciliation(lake.matches, lake.feed("event_feed"))
+
+
 STAGE_SCHEMA = "stage string, status string, rows bigint"
 
 
@@ -656,6 +724,12 @@ def ingest_targets(spark: SparkSession, root: str) -> DataFrame:
     return _targets(Lake(spark, root))
 
 
+def season_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Team and standings requests still to make for the targeted league seasons."""
+    lake = Lake(spark, root)
+    return I.season_requests(_targets(lake), lake.feed("land_manifest"))
+
+
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return I.backfill_gaps(_targets(lake), lake.feed("fixture_feed"), lake.feed("land_manifest"))

@@ -46,6 +46,7 @@ missing AS (
     WHERE NOT EXISTS (
         SELECT 1 FROM land_manifest m WHERE m.endpoint = e.endpoint AND m.request_key = 'fixture=' || CAST(p.match_id AS VARCHAR)
     )
+    QUALIFY row_number() OVER (PARTITION BY p.match_id, e.endpoint ORDER BY p.spec_id, p.league_id, p.season) = 1
 ),
 ranked AS (
     SELECT row_number() OVER (ORDER BY spec_id, league_id, season, match_id, pos) AS rank, match_id, endpoint, league_id, season

@@ -131,7 +131,6 @@ def land_raw_batch(records: DataFrame, accepted: DataFrame, out_root: str, batch
     same files.
     """
     spark = records.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     raw = inject_request_fields(records).select(
         safe_endpoint(F.col("endpoint")).alias("endpoint"),
         F.lit(batch).cast("bigint").alias("batch"),
@@ -139,14 +138,14 @@ def land_raw_batch(records: DataFrame, accepted: DataFrame, out_root: str, batch
         "pos",
         "record",
     )
-    raw.write.mode("overwrite").partitionBy("endpoint", "batch").parquet(f"{out_root}/raw")
+    raw.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("endpoint", "batch").parquet(f"{out_root}/raw")
     manifest = accepted.select(
         safe_endpoint(F.col("endpoint")).alias("endpoint"),
         "request_key",
         F.lit(batch).cast("bigint").alias("batch"),
         F.col("n_records").cast("bigint").alias("rows"),
     )
-    manifest.write.mode("overwrite").partitionBy("batch").parquet(f"{out_root}/manifest")
+    manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{out_root}/manifest")
     return spark.read.parquet(f"{out_root}/manifest").filter(F.col("batch") == batch).select(
         "endpoint", "request_key", "batch", "rows"
     )
@@ -192,5 +191,7 @@ def land_new_keys(
 
 
 def read_landed(spark: SparkSession, out_root: str) -> DataFrame:
-    """Read landed raw records back."""
-    return spark.read.parquet(f"{out_root}/raw")
+    """The records of each request's newest landing, so a forced landing replaces the earlier ones."""
+    keys = ["endpoint", "request_key"]
+    newest = spark.read.parquet(f"{out_root}/manifest").groupBy(*keys).agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{out_root}/raw").join(newest, [*keys, "batch"], "left_semi")

@@ -60,10 +60,8 @@ def start_page_stream(
 
     def land(batch_df: DataFrame, epoch_id: int) -> None:
         session = batch_df.sparkSession
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        batch_df.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").partitionBy("_epoch").parquet(
-            f"{out_root}/staged_pages"
-        )
+        staging = batch_df.withColumn("_epoch", F.lit(epoch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        staging.partitionBy("_epoch").parquet(f"{out_root}/staged_pages")
         # Only requests with a page in this trigger can have become complete, so
         # only their staged pages (from this and earlier triggers) are assembled.
         touched = batch_df.select("endpoint", "request_key").distinct()
