@@ -345,16 +345,20 @@ def forecast_report(
     features: DataFrame,
     card_coefs: Mapping[str, float] | None,
     corner_coefs: Mapping[str, float] | None,
+    results: DataFrame | None = None,
 ) -> DataFrame:
     """One report row per requested fixture, every market as a column of that row.
 
     All sections are per-row expressions over the fixture features (maps
     for line markets, arrays for likeliest scores), so the whole report is
     narrow projections over one row per request: no explode, regroup or
-    join back on the request id.
+    join back on the request id.  ``results`` (request_id, p_home, p_draw,
+    p_away) replaces the result probabilities of the goal rates.
     """
     total = F.col("lam_home") + F.col("lam_away")
     rated = P.with_outcomes(features.withColumns(goal_rate_columns()), "lam_home", "lam_away")
+    if results is not None:
+        rated = rated.drop("p_home", "p_draw", "p_away").join(results, "request_id")
     staged = rated.withColumn("_dist", P.count_distribution_array(total, params.GOAL_CAP))
     h, d, a = (F.round(F.col(c), 3) for c in ("p_home", "p_draw", "p_away"))
     pick = F.when((h >= d) & (h >= a), F.lit("home")).when(d >= a, F.lit("draw")).otherwise(F.lit("away"))

@@ -2,18 +2,19 @@
 
 Each function reads the raw Parquet feeds under ``root`` and returns the
 named table as a DataFrame.  Most are lazy plans; the whole-pipeline
-jobs (silver, gold, refresh, landing, training) write their outputs to a
-fresh folder under the session's shared checkpoint folder and return a
-small summary read back from it.
+jobs (silver, gold, refresh, landing, training) write their outputs to the
+folder they are given, or to a fresh one under the session's shared
+checkpoint folder, and return a small summary.
 """
 
 from __future__ import annotations
 
 import logging
+import os
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,7 @@ from matchflow.plans.lake import Lake, fresh_folder
 from matchflow.session import table_path
 from matchflow.sources import feeds as SF
 from matchflow.sources import landing as LD
+from matchflow.sources.releases import publish, published, read_if_written
 from matchflow.streaming import landing_stream as ST
 
 log = logging.getLogger(__name__)
@@ -319,8 +321,8 @@ COUNT_MODELS = {
     "player_shots": (TR.player_shots_model, "player_shot_features"),
 }
 
-# Small boosted-tree setting for the packaged forecast job; the full search is FULL_GRID.
-SERVING_GRID = ((3, 0.1, 20),)
+OUTCOME_KEY = "outcome_1x2"
+RUN_COLUMNS = ["run_id", "model_key", "run_at", "status", "metric", "score", "n_train"]
 
 
 def _outcome(lake: Lake, model=None) -> DataFrame:
@@ -333,20 +335,55 @@ def _outcome(lake: Lake, model=None) -> DataFrame:
     return probs.select("request_id", "p_home", "p_draw", "p_away", F.lit("goal_model").alias("method"))
 
 
-def predict_outcome(spark: SparkSession, root: str) -> DataFrame:
-    """Fit the result model on the gold features and score every requested fixture."""
+def _train_outcome(lake: Lake, folder: str) -> tuple[C.OutcomeModel | None, int]:
+    """Fit the result model, save it in ``folder`` and append its run.
+
+    Returns the model, None if there were too few matches, and its number of train rows.
+   """
+    spark = lake.spark
+    model, prepared, _, n_train = C.fit_outcome_model(lake.match_features)
+    run_id = int.from_bytes(os.urandom(7))
+    loss = None
+    if model is not None:
+        scored = C.predict_proba(model, prepared.filter(F.col("split") == "test"), prepared=True)
+        loss = C.classifier_metrics(scored).filter(F.col("metric") == "log_loss").first()["value"]
+        C.save_model(spark, model, f"{folder}/{OUTCOME_KEY}-{run_id}")
+        prepared.unpersist()
+    run = spark.createDataFrame(
+        [(run_id, OUTCOME_KEY, "skipped" if model is None else "ok", "log_loss", loss, n_train)],
+        "run_id bigint, model_key string, status string, metric string, score double, n_train bigint",
+    )
+    run.withColumn("run_at", F.current_timestamp()).select(*RUN_COLUMNS).write.mode("append").parquet(f"{folder}/runs")
+    return model, n_train
+
+
+def champion_model(spark: SparkSession, models: str) -> C.OutcomeModel | None:
+    """The best result model saved in the folder ``models``."""
+    runs = read_if_written(spark, f"{models}/runs")
+    best = runs and RU.champion_select(runs.where(F.col("model_key") == OUTCOME_KEY)).where("promoted").orderBy("score").first()
+    return C.load_model(spark, f"{models}/{OUTCOME_KEY}-{best['run_id']}") if best else None
+
+
+def predict_outcome(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Result probabilities of every requested fixture.
+
+    They come from the best result model in the folder ``models``; it is
+    trained, and saved there, only if there is none.
+    """
     lake = Lake(spark, root)
-    model, _, _, _ = C.fit_outcome_model(lake.match_features, grid=SERVING_GRID)
+    model = champion_model(spark, models) if models else None
+    if model is None:
+        model, _ = _train_outcome(lake, models or fresh_folder(spark, "outcome-model"))
     return _outcome(lake, model)
 
 
-def double_chance(spark: SparkSession, root: str) -> DataFrame:
+def double_chance(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Double chance from the final result probabilities: the classifier's when it can be fitted."""
-    return MK.double_chance(predict_outcome(spark, root))
+    return MK.double_chance(predict_outcome(spark, root, models))
 
 
 def _train_count_model(lake: Lake, name: str, folder: str) -> DataFrame:
-    """Fit one count model and replace its coefficient table in ``folder``; a failed fit is recorded as skipped."""
+    """Fit one count model and publish its coefficient table in ``folder``; a failed fit is recorded as skipped."""
     train, table = COUNT_MODELS[name]
     spark = lake.spark
     features = getattr(lake, table)
@@ -355,9 +392,8 @@ def _train_count_model(lake: Lake, name: str, folder: str) -> DataFrame:
     except (Py4JJavaError, PySparkException, ArithmeticError) as failure:
         log.warning("the %s model could not be fitted: %s", name, failure)
         fitted = spark.createDataFrame([(name, "skipped", *[None] * 7)], TR.MODEL_OUTPUT)
-    path = f"{folder}/{name}.parquet"
-    fitted.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    publish({name: fitted}, folder)
+    return published(spark, folder, name)
 
 
 def _coefficients(lake: Lake, name: str, models: str | None) -> dict[str, float] | None:
@@ -365,13 +401,8 @@ def _coefficients(lake: Lake, name: str, models: str | None) -> dict[str, float]
 
     Without a folder the model is trained for this call.  None if it had too few rows.
     """
-    if models:
-        try:
-            return _fitted(lake.spark.read.parquet(f"{models}/{name}.parquet"))
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-    return _fitted(_train_count_model(lake, name, models or fresh_folder(lake.spark, "count-models")))
+    saved = published(lake.spark, models, name) if models else None
+    return _fitted(saved or _train_count_model(lake, name, models or fresh_folder(lake.spark, "count-models")))
 
 
 def _fitted(models: DataFrame) -> dict[str, float] | None:
@@ -460,14 +491,17 @@ def predict_matches(spark: SparkSession, root: str, models: str | None = None) -
     """Full forecast report: one row per requested fixture with every market as a column.
 
     The fixture-level sections are one narrow projection per request; only
-    the likeliest shooters, a player-level table, are joined in.
+    the likeliest shooters, a player-level table, are joined in.  With a result
+    model in the folder ``models``, result and double chance are the model's.
     """
     lake = Lake(spark, root)
     feats = _features(lake)
+    champion = champion_model(spark, models) if models else None
+    results = champion and _outcome(lake, champion).drop("method")
     card_coefs, corner_coefs, player_coefs = (_coefficients(lake, name, models) for name in COUNT_MODELS)
     report = lake.feed("forecast_requests").select(
         "request_id", "fixture_id", "home_team_id", "away_team_id", "referee", "neutral"
-    ).join(MK.forecast_report(feats, card_coefs, corner_coefs), "request_id")
+    ).join(MK.forecast_report(feats, card_coefs, corner_coefs, results), "request_id")
     if player_coefs is None:
         return report.withColumn(
             "shooters",
@@ -511,15 +545,16 @@ def run_log(spark: SparkSession, root: str) -> DataFrame:
 def outcome_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Fit the calibrated result model and report its configuration and test metrics."""
     lake = Lake(spark, root)
-    model, prepared, n, m = C.fit_outcome_model(lake.match_features, grid=SERVING_GRID)
+    model, prepared, n, m = C.fit_outcome_model(lake.match_features)
     if model is None:
         return spark.createDataFrame([("status", None, "skipped")], "metric string, value double, detail string")
     test = prepared.filter(F.col("split") == "test")
     scored = C.predict_proba(model, test, prepared=True)
     depth, rate, trees = model.config
     metrics = C.classifier_metrics(scored).withColumn("detail", F.lit(None).cast("string"))
+    tuned = [("tuning_log_loss", loss, f"fold {i}: depth {d}, rate {r}, up to {t} trees") for (d, r, t), i, loss in model.tuning]
     info = spark.createDataFrame(
-        [("n_train", float(m), None), ("max_depth", float(depth), None), ("learning_rate", rate, None), ("trees", float(trees), None)],
+        [("n_train", float(m), None), ("max_depth", float(depth), None), ("learning_rate", rate, None), ("trees", float(trees), None), *tuned],
         "metric string, value double, detail string",
     )
     return metrics.unionByName(info)
@@ -527,7 +562,7 @@ def outcome_classifier(spark: SparkSession, root: str) -> DataFrame:
 
 def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
-    model, prepared, n, m = C.fit_outcome_model(lake.match_features, grid=SERVING_GRID)
+    model, prepared, n, m = C.fit_outcome_model(lake.match_features)
     if model is None:
         return spark.createDataFrame([], "metric string, value double")
     scored = C.predict_proba(model, prepared.filter(F.col("split") == "test"), prepared=True)
@@ -535,7 +570,7 @@ def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_count_models(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
-    """Fit the three count models, replace their coefficient tables in the folder ``models`` and append their runs.
+    """Fit the three count models, publish their coefficient tables in the folder ``models`` and append their runs.
 
     Forecast jobs given the same folder read these tables instead of training.
     """
@@ -556,21 +591,19 @@ def train_count_models(spark: SparkSession, root: str, models: str | None = None
     return summary
 
 
-def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Fit, evaluate and conditionally promote the result model against the run table."""
+def train_outcome_model(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Tune, fit and save the result model, append its run, and say which runs were promoted to champion.
+
+    Runs are compared with those in the folder ``models``, from which forecast
+    jobs load the champion; without a folder, with the ``model_runs`` feed.
+    """
     lake = Lake(spark, root)
-    model, prepared, n, m = C.fit_outcome_model(lake.match_features, grid=SERVING_GRID)
-    history = lake.feed("model_runs").select("run_id", "model_key", "run_at", "status", "metric", "score", "n_train")
-    if model is None:
-        return RU.champion_select(history.withColumn("test_from", F.lit(None)).withColumn("test_to", F.lit(None)))
-    scored = C.predict_proba(model, prepared.filter(F.col("split") == "test"), prepared=True)
-    loss = C.classifier_metrics(scored).filter(F.col("metric") == "log_loss").first()["value"]
-    top_id = history.agg(F.max("run_id")).first()[0] or 0
-    this_run = spark.createDataFrame(
-        [(int(top_id) + 1, "outcome_1x2", "ok", "log_loss", float(loss), int(m))],
-        "run_id bigint, model_key string, status string, metric string, score double, n_train bigint",
-    ).withColumn("run_at", F.current_timestamp())
-    return RU.champion_select(history.unionByName(this_run)).filter(F.col("model_key") == "outcome_1x2")
+    out = models or fresh_folder(spark, "outcome-model")
+    _train_outcome(lake, out)
+    runs = spark.read.parquet(f"{out}/runs")
+    if not models:
+        runs = lake.feed("model_runs").select(*RUN_COLUMNS).unionByName(runs)
+    return RU.champion_select(runs.where(F.col("model_key") == OUTCOME_KEY))
 
 
 # ------------------------------------------------------------------ quality and pipeline jobs
@@ -589,54 +622,15 @@ def _silver_frames(lake: Lake) -> dict[str, DataFrame]:
     }
 
 
-def _publish(frames: dict[str, DataFrame], out: str) -> DataFrame:
-    spark = next(iter(frames.values())).sparkSession
-    rows = []
-    for name, df in frames.items():
-        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
-        rows.append((name, spark.read.parquet(f"{out}/{name}.parquet").count()))
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
-
-
-def _gold_frames(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
-    m = spark.read.parquet(f"{silver_root}/matches.parquet")
-    meta = spark.read.parquet(f"{silver_root}/league_meta.parquet")
-    stats = spark.read.parquet(f"{silver_root}/match_statistics.parquet")
-    players = spark.read.parquet(f"{silver_root}/player_match_stats.parquet")
-    mf = FE.match_features(m, meta)
-    return {
-        "match_features": mf,
-        "card_features": FE.card_features(m, stats),
-        "corner_features": FE.corner_features(m, stats, mf),
-        "player_shot_features": FE.player_shot_features(players, m),
-    }
-
-
-def silver_build(spark: SparkSession, root: str) -> DataFrame:
-    """Raw feeds to the five silver tables, each replaced whole; returns row counts."""
-    out = fresh_folder(spark, "silver")
-    return _publish(_silver_frames(Lake(spark, root)), out)
+def silver_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw feeds to the five silver tables, which replace those published in the folder ``out``; returns row counts."""
+    return publish(_silver_frames(Lake(spark, root)), out or fresh_folder(spark, "silver"))
 
 
-def gold_build(spark: SparkSession, root: str) -> DataFrame:
-    """Silver tables (built first) to the four gold tables, each replaced whole; returns row counts."""
-    silver_out = fresh_folder(spark, "silver")
-    _publish(_silver_frames(Lake(spark, root)), silver_out)
-    gold_out = fresh_folder(spark, "gold")
-    frames = _gold_frames(spark, silver_out)
-    mf_rows = _publish({"match_features": frames["match_features"]}, gold_out)
-    mf = spark.read.parquet(f"{gold_out}/match_features.parquet")
-    m = spark.read.parquet(f"{silver_out}/matches.parquet")
-    stats = spark.read.parquet(f"{silver_out}/match_statistics.parquet")
-    rest = _publish(
-        {
-            "card_features": frames["card_features"],
-            "corner_features": FE.corner_features(m, stats, mf),
-            "player_shot_features": frames["player_shot_features"],
-        },
-        gold_out,
-    )
-    return mf_rows.unionByName(rest)
+def gold_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Raw feeds to the four gold tables, which replace those published in the folder ``out``; returns row counts."""
+    lake = Lake(spark, root)
+    return publish({name: getattr(lake, name) for name in GOLD_TABLES}, out or fresh_folder(spark, "gold"))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -659,52 +653,37 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 STAGE_SCHEMA = "stage string, status string, rows bigint"
 
 
-def gated_refresh(spark: SparkSession, root: str, train: bool = False) -> DataFrame:
-    """Silver, gate, gold, gate, then optional training; one status row per stage."""
-    lake = Lake(spark, root)
-    stages = []
-    silver = {k: v.cache() for k, v in _silver_frames(lake).items()}
-    report = Q.quality_report({"matches": silver["matches"], "match_statistics": silver["match_statistics"]})
-    model_stages = ["cards_model", "corners_model", "player_shots_model", "outcome_model"]
-    if not Q.gate_is_open(report):
-        stages += [("silver", "halted", None), ("silver_gate", "halted", None), ("gold", "not_run", None), ("gold_gate", "not_run", None)]
-        stages += [(s, "not_run", None) for s in model_stages]
-        return spark.createDataFrame(stages, STAGE_SCHEMA)
-    silver_out = fresh_folder(spark, "silver")
-    counts = _publish(silver, silver_out)
-    stages.append(("silver", "done", counts.agg(F.sum("rows")).first()[0]))
-    stages.append(("silver_gate", "done", None))
-    gold = _gold_frames(spark, silver_out)
-    gold = {k: v.cache() for k, v in gold.items()}
-    m = spark.read.parquet(f"{silver_out}/matches.parquet")
-    greport = Q.quality_report(
-        {"matches": m, "match_features": gold["match_features"], "card_features": gold["card_features"]}
-    )
-    if not Q.gate_is_open(greport):
-        stages += [("gold", "halted", None), ("gold_gate", "halted", None)]
-        stages += [(s, "not_run", None) for s in model_stages]
-        return spark.createDataFrame(stages, STAGE_SCHEMA)
-    gold_out = fresh_folder(spark, "gold")
-    gcounts = _publish(gold, gold_out)
-    stages.append(("gold", "done", gcounts.agg(F.sum("rows")).first()[0]))
-    stages.append(("gold_gate", "done", None))
-    if not train:
-        stages += [(s, "not_run", None) for s in model_stages]
-        return spark.createDataFrame(stages, STAGE_SCHEMA)
-    for key, fn, table in (
-        ("cards_model", TR.cards_model, "card_features"),
-        ("corners_model", TR.corners_model, "corner_features"),
-        ("player_shots_model", TR.player_shots_model, "player_shot_features"),
-    ):
-        try:
-            fitted = fn(spark.read.parquet(f"{gold_out}/{table}.parquet"))
-            row = fitted.select("status", "n_train").first()
-            stages.append((key, "done" if row["status"] == "ok" else "skipped", row["n_train"]))
-        except Exception:
-            stages.append((key, "skipped", None))
-    model, _, _, m_train = C.fit_outcome_model(spark.read.parquet(f"{gold_out}/match_features.parquet"), grid=SERVING_GRID)
-    stages.append(("outcome_model", "done" if model is not None else "skipped", m_train))
-    return spark.createDataFrame(stages, STAGE_SCHEMA)
+def gated_refresh(spark: SparkSession, root: str, train: bool = False, out: str | None = None) -> DataFrame:
+    """Silver, gate, gold, gate, then optional training; one status row per stage.
+
+    Tables and models are published in the folder ``out``.  A closed gate
+    publishes nothing, so the tables of the last good run stay current.
+    """
+    lake = Lake(spark, root)
+    out = out or fresh_folder(spark, "refresh")
+    done = []
+    for stage, checked in (("silver", ("matches", "match_statistics")), ("gold", ("matches", "match_features", "card_features"))):
+        tables = _silver_frames(lake) if stage == "silver" else {name: getattr(lake, name) for name in GOLD_TABLES}
+        built = {"matches": lake.matches, **tables}
+        if not Q.gate_is_open(Q.quality_report({name: built[name] for name in checked})):
+            done += [(stage, "halted", None), (f"{stage}_gate", "halted", None)]
+            break
+        rows = publish(tables, out).agg(F.sum("rows")).first()[0]
+        done += [(stage, "done", rows), (f"{stage}_gate", "done", None)]
+    else:
+        if train:
+            for name in COUNT_MODELS:
+                row = _train_count_model(lake, name, out).select("status", "n_train").first()
+                done.append((f"{name}_model", "done" if row["status"] == "ok" else "skipped", row["n_train"]))
+            try:
+                model, n_train = _train_outcome(lake, out)
+            except (Py4JJavaError, PySparkException, ArithmeticError) as failure:
+                log.warning("the result model could not be fitted: %s", failure)
+                model, n_train = None, None
+            done.append(("outcome_model", "skipped" if model is None else "done", n_train))
+    stages = ["silver", "silver_gate", "gold", "gold_gate", *[f"{name}_model" for name in COUNT_MODELS], "outcome_model"]
+    reached = {stage for stage, _, _ in done}
+    return spark.createDataFrame([*done, *[(s, "not_run", None) for s in stages if s not in reached]], STAGE_SCHEMA)
 
 
 # ------------------------------------------------------------------ ingestion
@@ -753,23 +732,23 @@ def parse_fixture_records(spark: SparkSession, root: str) -> DataFrame:
     return LD.parse_fixture_records(LD.response_pages(Lake(spark, root).feed("api_pages")))
 
 
-def land_raw_batches(spark: SparkSession, root: str, batch: int = 1) -> DataFrame:
-    """Land every accepted request of the saved pages as batch ``batch``."""
+def land_raw_batches(spark: SparkSession, root: str, batch: int = 1, out: str | None = None) -> DataFrame:
+    """Land every accepted request of the saved pages as batch ``batch`` in the folder ``out``."""
     pages = Lake(spark, root).feed("api_pages")
-    out = fresh_folder(spark, "landing")
+    out = out or fresh_folder(spark, "landing")
     return LD.land_raw_batch(LD.response_pages(pages), LD.accepted_requests(pages), out, batch)
 
 
-def land_new_keys(spark: SparkSession, root: str) -> DataFrame:
+def land_new_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    out = fresh_folder(spark, "landing")
+    out = out or fresh_folder(spark, "landing")
     landed = LD.land_new_keys(lake.feed("api_pages"), lake.feed("land_manifest"), out)
     return landed.select("endpoint", "request_key", "batch", "rows")
 
 
-def stream_land_pages(spark: SparkSession, root: str) -> DataFrame:
+def stream_land_pages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     lake = Lake(spark, root)
-    out = fresh_folder(spark, "stream-landing")
+    out = out or fresh_folder(spark, "stream-landing")
     return ST.stream_land_pages(spark, table_path(root, "api_pages"), lake.feed("land_manifest"), out)
 
 

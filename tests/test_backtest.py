@@ -15,6 +15,7 @@ from matchflow.operators import markets as MK
 from matchflow.plans import jobs
 from matchflow.schemas import LAND_MANIFEST
 from matchflow.sources import landing as LD
+from matchflow.sources.releases import publish, published
 
 
 def mass(lam, k):
@@ -80,9 +81,9 @@ def test_saved_models_are_used_again(spark, medium):
     """A second forecast reads the folder's coefficients: replacing them changes it."""
     folder = tempfile.mkdtemp(prefix="models-")
     first = jobs.predict_cards(spark, medium, models=folder).where("lam IS NOT NULL").agg({"lam": "max"}).first()[0]
-    saved = spark.read.parquet(os.path.join(folder, "cards.parquet")).toPandas()
+    saved = published(spark, folder, "cards").toPandas()
     saved["coef"] = [math.log(5.0) if f == "intercept" else 0.0 for f in saved["feature"]]
-    spark.createDataFrame(saved).write.mode("overwrite").parquet(os.path.join(folder, "cards.parquet"))
+    publish({"cards": spark.createDataFrame(saved)}, folder)
     again = [r.lam for r in jobs.predict_cards(spark, medium, models=folder).where("lam IS NOT NULL").collect()]
     assert first is not None and again == pytest.approx([5.0] * len(again))
 
