@@ -6,19 +6,19 @@ A feature for a match may only use earlier matches of the same entity
 but that sends every row of an entity to one task: a referee who takes a
 third of all matches would then be a third of the job in a single task.
 
-Both helpers here split each entity's rows into time blocks (calendar
-months by default) and partition by (entity, block):
-
-* ``prior_means`` (bounded frames): each block also receives a *halo*, the
-  last ``n`` rows of each of the ``n`` blocks before it.  The window over
-  (entity, block) then sees exactly the rows a per-entity window would,
-  so results are exact, and halo rows are dropped afterwards.
+Both helpers here work on time blocks (calendar months by default):
+
+* ``prior_means`` (bounded frames): a key with more than ``split_rows``
+  rows is cut into segments of whole blocks, about that large.  Each
+  segment also receives a *halo*, the last ``n`` rows of the segments
+  before it, so its window sees exactly the rows a per-entity window would;
+  halo rows are dropped afterwards.  All other keys are one segment: a plain
+  window without copies.
 * ``prior_totals`` (unbounded frames): per-block sums are prefix-summed
   over the (small) table of blocks and added to a within-block running
   sum.
 
-Every shuffle is keyed on (entity, block), so a hot entity spreads over
-as many tasks as it has blocks.
+A hot entity thus spreads over as many tasks as it has segments or blocks.
 """
 
 from __future__ import annotations
@@ -28,15 +28,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows of one key that a single task may sort for a window.
+SPLIT_ROWS = 100_000
+
 
 def month_block(ts: Column) -> Column:
     """Calendar month of a timestamp as one integer (year * 12 + month)."""
     return F.year(ts) * F.lit(12) + F.month(ts)
 
 
-def _block_index(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    blocks = df.select(*keys, "_blk").distinct()
-    return blocks.withColumn("_bi", F.dense_rank().over(Window.partitionBy(*keys).orderBy("_blk")))
+def _segments(df: DataFrame, keys: Sequence[str], split_rows: int) -> DataFrame:
+    """(keys, _blk, _seg) of the keys with more than ``split_rows`` rows; segments count up from 0."""
+    counts = df.groupBy(*keys, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    own = Window.partitionBy(*keys)
+    before = F.sum("_n").over(own.orderBy("_blk")) - F.col("_n")
+    sized = counts.select(*keys, "_blk", F.sum("_n").over(own).alias("_all"), F.floor(before / split_rows).alias("_part"))
+    split = sized.where(F.col("_all") > split_rows)
+    return split.select(*keys, "_blk", (F.dense_rank().over(own.orderBy("_part")) - 1).alias("_seg"))
+
+
+def _with_halos(blocks: DataFrame, segments: DataFrame, keys: Sequence[str], order: Sequence[str], n: int, inputs: Sequence[str]) -> DataFrame:
+    """All rows with their segment, and before each segment after a key's first the rows its windows reach back to."""
+    part = [*keys, "_seg"]
+    d = blocks.join(segments, [*keys, "_blk"], "left").drop("_blk").withColumn("_halo", F.lit(False))
+
+    # A segment may hold fewer than n rows, but not none: the n segments before one always suffice.
+    last = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
+    tails = d.where("_seg is not null").select(*part, *order, *inputs).withColumn("_r", F.row_number().over(last))
+    halo = (
+        tails.where(F.col("_r") <= n)
+        .drop("_r")
+        .withColumn("_seg", F.explode(F.sequence(F.col("_seg") + 1, F.col("_seg") + n)))
+        .join(segments.select(*part).distinct(), part, "left_semi")
+        .withColumn("_halo", F.lit(True))
+    )
+    carried = [c for c in d.columns if c not in halo.columns]
+    halo = halo.select(*halo.columns, *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in carried])
+    return d.unionByName(halo)
 
 
 def prior_means(
@@ -48,6 +76,7 @@ def prior_means(
     block: Column,
     count_as: str | None = None,
     lags: dict[str, str] | None = None,
+    split_rows: int = SPLIT_ROWS,
 ) -> DataFrame:
     """Add ``out = mean(value)`` over the ``n`` latest earlier rows of the same key.
 
@@ -61,31 +90,13 @@ def prior_means(
     keys, order = list(keys), list(order)
     lags = lags or {}
     inputs = sorted((set(values.values()) | set(lags.values())) - set(keys) - set(order))
-    d = df.withColumn("_blk", block).withColumn("_halo", F.lit(False))
-    part = [*keys, "_blk"]
-
-    desc = Window.partitionBy(*part).orderBy(*[F.col(c).desc() for c in order])
-    tails = (
-        d.select(*part, *order, *inputs)
-        .withColumn("_r", F.row_number().over(desc))
-        .filter(F.col("_r") <= n)
-        .drop("_r")
-    )
-    blocks = _block_index(d, keys)
-    halo = (
-        tails.join(blocks, part)
-        .withColumn("_target", F.explode(F.sequence(F.col("_bi") + 1, F.col("_bi") + n)))
-        .drop("_blk", "_bi")
-        .join(
-            blocks.withColumnRenamed("_bi", "_target"),
-            [*keys, "_target"],
-        )
-        .drop("_target")
-        .withColumn("_halo", F.lit(True))
-    )
-    carried = [c for c in d.columns if c not in halo.columns]
-    halo = halo.select(*halo.columns, *[F.lit(None).cast(d.schema[c].dataType).alias(c) for c in carried])
-    both = d.unionByName(halo)
+    part = [*keys, "_seg"]
+    blocks = df.withColumn("_blk", block)
+    segments = _segments(blocks, keys, split_rows)
+    if segments.isEmpty():
+        both = df.withColumns({"_seg": F.lit(0), "_halo": F.lit(False)})
+    else:
+        both = _with_halos(blocks, segments, keys, order, n, inputs)
 
     frame = Window.partitionBy(*part).orderBy(*order).rowsBetween(-n, -1)
     out = both
@@ -96,7 +107,7 @@ def prior_means(
     ordered = Window.partitionBy(*part).orderBy(*order)
     for name, src in lags.items():
         out = out.withColumn(name, F.lag(src, 1).over(ordered))
-    return out.filter(~F.col("_halo")).drop("_halo", "_blk")
+    return out.filter(~F.col("_halo")).drop("_halo", "_seg")
 
 
 def prior_totals(

@@ -36,9 +36,10 @@ def rows(spark):
     return spark.createDataFrame(data, "key long, ts timestamp, id long, v double")
 
 
-def test_prior_means_equal_plain_window(spark, rows):
+@pytest.mark.parametrize("split_rows", [3, 100, 100_000])
+def test_prior_means_equal_plain_window(spark, rows, split_rows):
     got = prior_means(
-        rows, ["key"], ["ts", "id"], 5, {"m": "v"}, month_block(F.col("ts")), count_as="c", lags={"p": "id"}
+        rows, ["key"], ["ts", "id"], 5, {"m": "v"}, month_block(F.col("ts")), count_as="c", lags={"p": "id"}, split_rows=split_rows
     )
     w = Window.partitionBy("key").orderBy("ts", "id").rowsBetween(-5, -1)
     prev = F.lag("id", 1).over(Window.partitionBy("key").orderBy("ts", "id"))
