@@ -2,27 +2,33 @@
 
 The network is trained in numpy where the data lies: each task starts from the
 shared weights, learns from its own documents, and Spark averages the results.
+The most frequent words have outputs of their own.  All others share one, and
+each gets the part of its probability that its count in the corpus makes up.
 A document's score is the sum of its words' log-probabilities.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchflow.llm.tables import text_rows
+from matchflow.llm.tables import text_rows, written
 from matchflow.llm.words import slices, word_hashes
 
 #: Words with an output of their own; all others share one more.
 VOCABULARY = 511
 HIDDEN = 24
 OFFSETS = (-2, -1, 1, 2)
-#: Each round masks every STEPth word, other ones each time.
-ROUNDS, STEP = 2, 8
+#: The rounds share out the words: each is masked and learnt in one of them.
+ROUNDS = 2
+#: Counts of this many words, at most, are sent to the tasks; those of rarer words are joined.
+SENT_COUNTS = 1 << 20
 BATCH = 2048
 RATE = 0.05
 
@@ -94,6 +100,23 @@ class WindowNetwork:
         self.weights -= RATE * slope / np.sqrt(squares + 1e-10)
 
 
+def round_share(place: np.ndarray, turn: int, rounds: int) -> np.ndarray:
+    """The words that are masked in round ``turn``; each word is in exactly one round."""
+    return place[turn::rounds]
+
+
+@dataclass
+class MaskedModel:
+    """The network, and (word, n) for every word of the corpus as a table that grows with it.
+
+    ``n_other`` counts the occurrences of words without an output of their own.
+    """
+
+    network: WindowNetwork
+    counts: DataFrame
+    n_other: int
+
+
 def _count_words(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,19 +127,19 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def fit_network(docs: DataFrame, vocabulary: int = VOCABULARY, rounds: int = ROUNDS, step: int = STEP) -> WindowNetwork:
-    """Train on every document of ``docs``.
+def fit_network(docs: DataFrame, vocabulary: int = VOCABULARY, rounds: int = ROUNDS) -> MaskedModel:
+    """Train on every word of every document of ``docs``.
 
     Only the vocabulary and the averaged weights, both of fixed size, reach
     the submitting machine.
     """
     texts = text_rows(docs).select("text")
-    counts = _count_words(texts)
+    counts = written(_count_words(texts), "word-counts")
     top = counts.orderBy(F.desc("n"), "word").limit(vocabulary).toArrow()
     words, n = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    n_other = (counts.agg(F.sum("n")).first()[0] or 0) - int(n.sum())
     order = np.argsort(words)
-    # Rare words together start as likely as the vocabulary's mean word, and training corrects it.
-    share = np.append(n[order], max(1.0, n.mean() if len(n) else 1.0)).astype(float)
+    share = np.append(n[order], max(1, n_other)).astype(float)
     network = WindowNetwork(words[order], np.log(share / share.sum()))
     for turn in range(rounds):
         start = network.weights.copy()
@@ -127,7 +150,7 @@ def fit_network(docs: DataFrame, vocabulary: int = VOCABULARY, rounds: int = ROU
             for batch in batches:
                 for _, data, starts in slices(batch.column("text")):
                     line, place, _ = own.numbers(data, starts)
-                    masked = np.random.default_rng(turn).permutation(place[turn % step :: step])
+                    masked = np.random.default_rng(turn).permutation(round_share(place, turn, rounds))
                     for i in range(0, len(masked), BATCH // 4):
                         own.learn(line, masked[i : i + BATCH // 4], squares)
                     seen += len(masked)
@@ -137,28 +160,66 @@ def fit_network(docs: DataFrame, vocabulary: int = VOCABULARY, rounds: int = ROU
 
         learnt = texts.mapInArrow(train, "place long, weight double, seen long").groupBy("place")
         learnt = learnt.agg((F.sum("weight") / F.sum("seen")).alias("weight")).toArrow()
-        if not learnt.num_rows:
-            break
-        start[learnt.column("place").to_numpy()] = learnt.column("weight").to_numpy()
-        network = WindowNetwork(network.words, np.zeros(0), start)
-    return network
+        if learnt.num_rows:
+            start[learnt.column("place").to_numpy()] = learnt.column("weight").to_numpy()
+            network = WindowNetwork(network.words, np.zeros(0), start)
+    return MaskedModel(network, counts, n_other)
+
+
+def _frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Sorted words and counts of all words counted at least so often that they are no more than ``most``, and that count."""
+    steps = counts.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    n, total = steps.column("n").to_numpy(), np.cumsum(steps.column("words").to_numpy())
+    fitting = int(np.searchsorted(total, most, "right"))
+    least = int(n[fitting - 1]) if fitting else int(n.max(initial=0)) + 1
+    table = counts.where(F.col("n") >= least).toArrow()
+    words = table.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], table.column("n").to_numpy()[order], least
 
 
-def score_documents(docs: DataFrame, network: WindowNetwork) -> DataFrame:
+def score_documents(docs: DataFrame, model: MaskedModel, sent_counts: int = SENT_COUNTS) -> DataFrame:
     """(doc_id, n_words, log_likelihood, mean_log_likelihood) for every row.
 
-    A text without words has a sum of 0 and a null mean, and so has a null text.
+    A word that the model's corpus lacks counts as seen once.  A text without
+    words has a sum of 0 and a null mean, and so has a null text.
     """
+    network, other = model.network, np.log(model.n_other + 1)
+    words, n, least = _frequent(model.counts, sent_counts)
+    log_n = np.log(n).astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, data, starts in slices(batch.column("text")):
                 line, place, firsts = network.numbers(data, starts)
-                sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(line, place))])
+                value = network.log_probabilities(line, place)
+                shared = np.flatnonzero(line[place] == network.size - 1)
+                names = word_hashes(data, starts)[0][shared]
+                at = np.minimum(np.searchsorted(words, names), max(0, len(words) - 1))
+                sent = words[at] == names if len(words) else np.zeros(len(names), bool)
+                value[shared] -= other
+                value[shared[sent]] += log_n[at[sent]]
+                sums = np.concatenate([[0.0], np.cumsum(value)])
+                rare = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(shared[~sent], firsts).astype(np.int32)), pa.array(names[~sent].view(np.int64))
+                )
+                size = len(starts) - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(starts) - 1), pa.array(np.diff(firsts).astype(np.int64)), pa.array(np.diff(sums[firsts]))],
-                    ["doc_id", "n_words", "log_likelihood"],
+                    [
+                        pa.array(np.arange(row, row + size)),
+                        batch.column("doc_id").slice(first, size),
+                        pa.array(np.diff(firsts).astype(np.int64)),
+                        pa.array(np.diff(sums[firsts])),
+                        rare,
+                    ],
+                    ["row", "doc_id", "n_words", "known", "rare"],
                 )
+                row += size
 
-    rows = text_rows(docs).mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
+    rows = written(text_rows(docs).mapInArrow(run, "row long, doc_id long, n_words long, known double, rare array<long>"), "word-likelihoods")
+    rare = rows.select("row", F.explode("rare").alias("word")).join(model.counts.where(F.col("n") < least), "word", "left")
+    rare = rare.groupBy("row").agg(F.sum(F.log(F.coalesce("n", F.lit(1)))).alias("joined"))
+    total = F.col("known") + F.coalesce("joined", F.lit(0.0))
+    rows = rows.drop("rare").join(rare, "row", "left").select("doc_id", "n_words", total.alias("log_likelihood"))
     return rows.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))

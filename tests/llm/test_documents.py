@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from matchflow.llm import masked_model
@@ -120,6 +122,24 @@ def test_masked_network_prefers_texts_in_order(spark, docs, texts, none):
     assert masked_model.score_documents(none, masked_model.fit_network(none)).count() == 0
 
 
+def test_rare_words_have_probabilities_of_their_own(spark):
+    """Words outside the network's outputs differ by their counts, whether these are sent or joined."""
+    rows = [(i, "the the the seldom seldom seldom common" + ("" if i else " once")) for i in range(50)]
+    model = masked_model.fit_network(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary=2)
+    tried = spark.createDataFrame([(1, "common"), (2, "once"), (3, "unknown"), (None, "once common"), (None, "once")], "doc_id long, text string")
+    sent, joined = (
+        [r.log_likelihood for r in masked_model.score_documents(tried, model, sent_counts=n).orderBy("doc_id", "n_words").collect()] for n in (100, 0)
+    )
+    assert all(abs(a - b) < 1e-4 for a, b in zip(sent, joined, strict=True))
+    single, double, common, once, unknown = sent
+    assert abs(common - once - math.log(50)) < 1e-4 and abs(once - unknown) < 1e-4 and abs(single - once) < 1e-4 and double < single
+
+
+def test_every_word_is_masked_in_one_round():
+    shares = [masked_model.round_share(np.arange(101), turn, masked_model.ROUNDS) for turn in range(masked_model.ROUNDS)]
+    assert sorted(np.concatenate(shares)) == list(range(101))
+
+
 def test_url_rules_by_length_then_by_mined_tokens(spark):
     rules = [("block", "net/"), ("allow", "good.net/en/"), ("allow", "org/")]
     urls = [f"http://a{i}.bad.net/shop/{i}" for i in range(30)] + [f"http://b{i}.org/news/{i}" for i in range(30)]
