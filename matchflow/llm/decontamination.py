@@ -1,10 +1,10 @@
 """Benchmark decontamination: find windows of documents that repeat a benchmark item.
 
-Windows as long as an item get a SimHash fingerprint.  Two fingerprints within
-``RADIUS`` bits must agree on one of RADIUS + 1 blocks, so joins on the blocks
-find every such pair; an exact weighted-shingle similarity then decides.
-Windows that share no shingle with any item cannot be similar and are never
-formed.  Only built-in column functions are used.
+Windows as long as an item are compared with it by exact weighted-shingle
+similarity.  Two shingle lists that are similar enough differ in few places, so
+in any common order they already share one of their first few shingles: joins
+on those find every such pair.  Windows that share no shingle with any item
+cannot be similar and are never formed.  Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from matchflow.llm.tables import text_rows, written
 
 SHINGLE = 5
-RADIUS = 11
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -35,26 +34,14 @@ def _shingles(words: str, size: int) -> Column:
     )
 
 
-def fingerprint(words: str) -> Column:
-    """64-bit SimHash of an array column of words: each bit is the majority of the words' hash bits."""
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    none = F.lit(0).cast("long")
+def leading_shingles(hashes: str, threshold: float) -> Column:
+    """The smallest hashes, so many that two lists at least ``threshold`` similar have one in common.
 
-    def majority(bit: Column) -> Column:
-        votes = F.aggregate(hashes, F.lit(0), lambda n, h: n + F.when(F.getbit(h, bit) == 1, 1).otherwise(-1))
-        return F.when(votes > 0, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(none)
-
-    bits = F.transform(F.sequence(F.lit(0), F.lit(63)), majority)
-    return F.aggregate(bits, none, lambda a, b: a.bitwiseOR(b))
-
-
-def blocks(value: str, radius: int) -> Column:
-    """The fingerprint's radius + 1 blocks as structs (number, bits), to be exploded and joined on."""
-    n = radius + 1
-    edges = [64 * i // n for i in range(n + 1)]
-    return F.array(
-        *[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(value, a).bitwiseAND(F.lit((1 << (b - a)) - 1)).alias("bits")) for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))]
-    )
+    Similar lists share at least that part of the longer one, so they cannot differ in all of these.
+    """
+    # The small number keeps a product such as 0.8 * 35 from being rounded above its whole value.
+    needed = F.ceil(F.size(hashes) * F.lit(threshold) - 1e-9).cast("int")
+    return F.array_distinct(F.slice(F.array_sort(hashes), 1, F.size(hashes) - needed + 1))
 
 
 def weighted_similarity(a: str, b: str) -> Column:
@@ -67,7 +54,7 @@ def weighted_similarity(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = SHINGLE, radius: int = RADIUS, item_col: str = "item_id") -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size: int = SHINGLE, item_col: str = "item_id") -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): each item's most similar window per document.
 
     Words are compared with A-Z lower-cased, in shingles of ``size``.  An item
@@ -77,7 +64,7 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size
     """
     known = items.select(items[item_col].alias("item_id"), _words(items["text"]).alias("words")).where(F.size("words") > 0)
     known = written(
-        known.withColumn("shingles", _shingles("words", size)).select("item_id", F.size("words").alias("n_words"), "shingles", fingerprint("words").alias("print")),
+        known.withColumn("shingles", _shingles("words", size)).select("item_id", F.size("words").alias("n_words"), "shingles"),
         "benchmark-items",
     )
     places = written(known.select("n_words", F.posexplode("shingles").alias("place", "hash")).distinct(), "benchmark-shingles")
@@ -99,12 +86,11 @@ def contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, size
     windows = written(windows.withColumn("window", F.xxhash64("words")), "benchmark-window-words")
     distinct = windows.groupBy("window").agg(F.first("words").alias("words"))
     distinct = written(
-        distinct.select("window", F.size("words").alias("n_words"), _shingles("words", size).alias("found"), fingerprint("words").alias("seen")), "benchmark-prints"
+        distinct.select("window", F.size("words").alias("n_words"), _shingles("words", size).alias("found")), "benchmark-distinct-windows"
     )
     near = (
-        distinct.select("window", "seen", F.explode(blocks("seen", radius)).alias("b"))
-        .join(known.select("item_id", "print", F.explode(blocks("print", radius)).alias("b")), "b")
-        .where(F.bit_count(F.col("seen").bitwiseXOR(F.col("print"))) <= radius)
+        distinct.select("window", F.explode(leading_shingles("found", threshold)).alias("hash"))
+        .join(known.select("item_id", F.explode(leading_shingles("shingles", threshold)).alias("hash")), "hash")
         .select("window", "item_id")
         .distinct()
     )

@@ -56,6 +56,21 @@ def test_benchmark_items_are_found_exact_and_near(spark, docs, none):
     assert contaminated(docs, benchmark).count() == contaminated(none, benchmark).count() == 0
 
 
+def test_items_with_changed_edges_are_found_at_the_threshold(spark):
+    """The first or last words of made-up passages differ, which leaves a similarity of exactly 0.8."""
+    rng = random.Random(3)
+    items, rows = [], []
+    for i in range(120):
+        n, changed = ((22, 2), (31, 3), (49, 5))[i % 3]
+        words = [f"w{rng.randrange(10**9)}" for _ in range(n)]
+        items.append((i, " ".join(words)))
+        for k in range(changed):
+            words[k if i % 2 else -1 - k] = f"other{rng.randrange(10**9)}"
+        rows.append((i, f"{prose(rng, 20)} {' '.join(words)} {prose(rng, 20)}"))
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(i, i, 0.8) for i in range(120)]
+
+
 def test_shards_have_equal_bytes_and_whole_groups(docs, texts, none):
     """Once in one bucket with a text larger than a shard's share; once without it, in levels of small buckets."""
     check_shards(balanced_shards(docs, shards=4).collect(), texts)
