@@ -1,7 +1,9 @@
 """Lexical retrieval packing: training sequences of documents that share rare terms.
 
-Each task holds a shard of the corpus and an inverted index over it, scored by
-BM25 with document frequencies of the whole corpus.  A sequence begins with a
+Documents are first sorted by their most telling terms across the cluster, so
+that lexical neighbours come together.  Each task then holds a shard of that
+order and an inverted index over it, scored by BM25 with document frequencies
+of the whole corpus.  A sequence begins with a
 seed document; the index returns unused neighbours, best first, which fill the
 rest.  A document that does not fit is cut, and its rest seeds the next sequence.
 """
@@ -22,8 +24,10 @@ from matchflow.llm.tokenize import encoder
 
 #: Tokens that one index holds; a longer document has an index of its own.
 SHARD_TOKENS = 4_000_000
-#: A seed queries the index with its highest-weighted terms.
-QUERY_TERMS = 24
+#: Documents are sorted by this many of their terms, the most telling first.
+SORT_TERMS = 4
+#: Terms in more than one of so many documents keep a score for every document.
+COMMON = 4
 K1, B = 1.2, 0.75
 ENCODED_ROWS = 256
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -70,6 +74,34 @@ def document_frequencies(encoded: DataFrame) -> tuple[np.ndarray, int, int]:
     return out, int(counts[terms == -1].sum()), int(counts[terms == -2].sum())
 
 
+def _rarity(frequency: np.ndarray, total: int) -> np.ndarray:
+    return np.log1p((total - frequency + 0.5) / (frequency + 0.5))
+
+
+def _saturated(counts: np.ndarray, size: np.ndarray | int, mean: float) -> np.ndarray:
+    return counts * (K1 + 1) / (counts + K1 * (1 - B + B * size / mean))
+
+
+def neighbours_together(encoded: DataFrame, frequency: np.ndarray, total: int, mean: float) -> DataFrame:
+    """The documents sorted by their highest-weighted terms among those that other documents hold too."""
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for value in batch.column("ids"):
+                ids = np.frombuffer(value.as_buffer(), "<u4")
+                terms, counts = np.unique(ids, return_counts=True)
+                shared = frequency[terms] > 1
+                terms, counts = terms[shared], counts[shared]
+                weight = _rarity(frequency[terms], total) * _saturated(counts, len(ids), mean)
+                lists.append(terms[np.argsort(-weight, kind="stable")[:SORT_TERMS]].tolist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists, pa.list_(pa.int32()))], ["doc_id", "ids", "terms"])
+
+    keyed = encoded.mapInArrow(telling, "doc_id long, ids binary, terms array<int>")
+    # The id lets many documents with the same terms spread over several tasks.
+    return keyed.repartitionByRange("terms", "doc_id").sortWithinPartitions("terms", "doc_id").select("doc_id", "ids")
+
+
 class LexicalIndex:
     """BM25 inverted index over some documents, from which used ones drop out."""
 
@@ -78,28 +110,31 @@ class LexicalIndex:
         sizes = np.array([len(d) for d in docs])
         pairs, counts = np.unique((terms << 32) | np.repeat(np.arange(len(docs)), sizes), return_counts=True)
         term, self.doc = pairs >> 32, pairs & 0xFFFFFFFF
-        rarity = np.log1p((total - frequency[term] + 0.5) / (frequency[term] + 0.5))
-        self.weight = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[self.doc] / mean))
+        self.weight = _rarity(frequency[term], total) * _saturated(counts, sizes[self.doc], mean)
         self.terms, first = np.unique(term, return_index=True)
         self.ends = np.append(first, len(term))
         row = np.repeat(np.arange(len(self.terms)), np.diff(self.ends))
-        # Per document its most telling terms, as rows of the index: the query it makes as a seed.
-        telling = np.lexsort((-self.weight, self.doc))
-        start = np.searchsorted(self.doc[telling], np.arange(len(docs) + 1))
-        shared = np.diff(self.ends)[row[telling]] > 1
-        rank = np.cumsum(shared) - np.concatenate([[0], np.cumsum(shared)])[start[self.doc[telling]]]
-        chosen = telling[shared & (rank <= QUERY_TERMS)]
-        self.query = row[chosen]
-        self.query_at = np.searchsorted(self.doc[chosen], np.arange(len(docs) + 1))
+        # Per document its terms that others hold too, as rows of the index: the query it makes as a seed.
+        held = np.diff(self.ends)
+        by_doc = np.argsort(self.doc, kind="stable")
+        by_doc = by_doc[held[row[by_doc]] > 1]
+        self.query = row[by_doc]
+        self.query_at = np.searchsorted(self.doc[by_doc], np.arange(len(docs) + 1))
         self.n = len(docs)
+        self.common = {}
+        for r in np.flatnonzero((held > 1) & (held * COMMON > self.n)).tolist():
+            self.common[r] = np.zeros(self.n, np.float32)
+            self.common[r][self.doc[self.ends[r] : self.ends[r + 1]]] = self.weight[self.ends[r] : self.ends[r + 1]]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
-        """Unused documents that share a telling term with the seed, best first."""
+        """Unused documents that share a term with the seed, best first."""
+        score = np.zeros(self.n)
         rows = self.query[self.query_at[seed] : self.query_at[seed + 1]]
-        if not len(rows):
-            return rows
-        at = np.concatenate([np.arange(a, b) for a, b in zip(self.ends[rows].tolist(), self.ends[rows + 1].tolist(), strict=True)])
-        score = np.bincount(self.doc[at], self.weight[at], self.n)
+        for r, a, b in zip(rows.tolist(), self.ends[rows].tolist(), self.ends[rows + 1].tolist(), strict=True):
+            if r in self.common:
+                score += self.common[r]
+            else:
+                score[self.doc[a:b]] += self.weight[a:b]
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]
@@ -170,4 +205,4 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, length: in
         if ids:
             yield pack(ids, names, base)[0]
 
-    return encoded.mapInArrow(run, PIECES)
+    return neighbours_together(encoded, frequency, total, mean).mapInArrow(run, PIECES)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from matchflow.llm.packing import pack_documents
+from matchflow.llm.packing import LexicalIndex, pack_documents
 from matchflow.llm.token_files import read_token_files, token_digest, write_token_files
 from matchflow.llm.tokenize import TextEncoder, read_vocabulary
 
@@ -70,3 +70,23 @@ def test_packed_pieces_cover_every_id_once(docs, texts, none):
     tokens = sum(len(x) // 4 for x in want.values())
     assert len(sequences) * 256 < 1.2 * tokens
     assert pack_documents(none, vocabulary("byte_bpe_50k.json")).count() == 0
+
+
+def test_neighbours_far_apart_in_the_files_are_packed_together(spark):
+    """Forty subjects take turns, so that no two documents of one subject are near each other."""
+    rng = random.Random(7)
+    names = ["".join(rng.choices("bcdfghjklmnpqrstvwxz", k=12)) for _ in range(40)]
+    rows = [(i, " ".join([names[i % 40]] * 8)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    pieces = pack_documents(docs, vocabulary("byte_bpe_50k.json"), length=256, shard_tokens=3000).collect()
+    subjects = defaultdict(set)
+    for r in pieces:
+        subjects[r.sequence_id].add(r.doc_id % 40)
+    assert sum(map(len, subjects.values())) / len(subjects) < 3
+
+
+def test_a_seed_is_compared_by_all_its_terms():
+    docs = [np.arange(100), np.arange(50), np.arange(50, 100), np.arange(100, 150)]
+    frequency = np.where(np.arange(150) < 50, 2, 40)
+    index = LexicalIndex(docs, frequency, total=100, mean=75.0)
+    assert index.neighbours(0, np.array([True, False, False, False])).tolist() == [1, 2]
