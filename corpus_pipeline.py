@@ -22,6 +22,26 @@ from matchflow.llm.tokenize import read_vocabulary
 from matchflow.session import table_path
 
 
+#: Name of the column that tells rows apart where ids are missing or repeated.
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number in each row, in the order of the ids, missing ones last.
+
+    They are written, so that the numbers stay the same whenever they are read.
+    """
+    by_id = F.col("doc_id").asc_nulls_last()
+    # The text's hash lets many rows without an id spread over several tasks.
+    ordered = docs.repartitionByRange(by_id, F.xxhash64("text")).sortWithinPartitions(by_id)
+    return written(ordered.withColumn(ROW, F.monotonically_increasing_id()), "pipeline-rows")
+
+
+def _by_row(rows: DataFrame) -> DataFrame:
+    """Number and text of each row, the number as its id."""
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` follows the changed text."""
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
@@ -34,19 +54,21 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 percent of its five-word shingles."""
-    kept = near_duplicates(docs, size=5, percent=80).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows = _numbered(docs)
+    kept = near_duplicates(_by_row(rows), size=5, percent=80).where("kept").select(F.col("doc_id").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out strings of 100 bytes that occur earlier in the corpus."""
-    return _recounted(without_repeats(docs))
+    return _recounted(without_repeats(_numbered(docs), id_col=ROW).select(docs.columns))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage that repeats a benchmark item."""
-    leaks = contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark"))).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    leaks = contaminated(_by_row(rows), spark.read.parquet(table_path(sf_dir, "benchmark"))).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
