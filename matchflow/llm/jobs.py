@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchflow.llm import (
+    additive_quality,
+    alignment,
     decontamination,
+    divergence,
     line_quality,
     masked_model,
     near_duplicates,
@@ -20,6 +23,7 @@ from matchflow.llm import (
     url_rules,
 )
 from matchflow.llm.tokenize import read_vocabulary
+from matchflow.llm.vocabularies import ByteLevelTokens, PieceTokens
 from matchflow.plans.lake import fresh_folder
 from matchflow.session import table_path
 
@@ -83,10 +87,15 @@ def repeated_text_removal(spark: SparkSession, root: str) -> DataFrame:
     return repeated_text.removal_report(_table(spark, root, "documents"))
 
 
+def _held_out() -> Column:
+    """A fifth of all documents, by hashed id, whose labels no model is fitted on."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels, by hashed id, is held out from the fit."""
     docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held_out = _held_out()
     model = toxicity.fit_toxicity(docs, labels.where(~held_out))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -96,3 +105,23 @@ def masked_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Masked pseudo-likelihood of every document under a network trained on all of them."""
     docs = _table(spark, root, "documents")
     return masked_model.score_documents(docs, masked_model.fit_network(docs))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels, by hashed id, is held out from the fit."""
+    docs, labels = _table(spark, root, "documents"), _table(spark, root, "labels")
+    scores = additive_quality.score_quality(docs, additive_quality.fit_quality(docs, labels.where(~_held_out())))
+    # Few documents are of low quality, so a fair share of doubt is enough to mark one.
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a word-piece vocabulary cut every document, and how usual its token pairs are."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        pieces = PieceTokens(f.read())
+    return alignment.alignment_report(_table(spark, root, "documents"), ByteLevelTokens(_vocabulary("byte_bpe_50k.json")), pieces)
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording departs from every other source of its language, and by which terms."""
+    return divergence.source_divergence(_table(spark, root, "documents"))

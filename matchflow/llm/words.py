@@ -82,10 +82,13 @@ def span_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word; words do not cross the text starts."""
+def word_spans(data: np.ndarray, starts: np.ndarray, is_blank: np.ndarray = _IS_BLANK) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word; words do not cross the text starts.
+
+    ``is_blank`` says for each byte value whether it separates words.
+    """
     blank = np.ones(len(data) + 2, bool)
-    blank[1:-1] = _IS_BLANK[data]
+    blank[1:-1] = is_blank[data]
     inner = starts[1:-1]
     begins = ~blank[1:-1] & blank[:-2]
     ends = ~blank[1:-1] & blank[2:]
