@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,9 @@ from matchflow.llm.tables import text_rows, written
 from matchflow.llm.vocabularies import ByteLevelTokens, PieceTokens, TokenBytes
 
 #: Texts are aligned together up to this many characters; a longer text is handled alone.
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 19
+#: Documents whose links are added up together.
+SLICE_ROWS = 500
 
 ALIGNED = (
     "doc_id long, a_ids array<int>, b_ids array<int>, overlap_a array<int>, overlap_b array<int>, "
@@ -51,7 +54,7 @@ def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 def _flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All ids in a row, and where each document's begin (one more entry for the end)."""
     counts = np.fromiter(map(len, rows), np.int64, len(rows))
-    ids = np.fromiter((i for row in rows for i in row), np.int32, counts.sum())
+    ids = np.fromiter(chain.from_iterable(rows), np.int32, counts.sum())
     return ids, np.concatenate([[0], np.cumsum(counts)])
 
 
@@ -207,7 +210,7 @@ def alignment_report(docs: DataFrame, a: TokenBytes, b: TokenBytes) -> DataFrame
     best = counts == highest[links % len(b.tokens)]
 
     def add_up(batches: Batches) -> Batches:
-        for batch in batches:
+        for batch in (whole.slice(i, SLICE_ROWS) for whole in batches for i in range(0, len(whole), SLICE_ROWS)):
             found, offsets = batch.column("links").flatten().to_numpy(), batch.column("links").offsets.to_numpy()
             offsets = offsets - offsets[0]
             n_links = pa.array(np.diff(offsets).astype(np.int64))
