@@ -119,12 +119,12 @@ def result_label(home_goals: Column, away_goals: Column) -> Column:
     )
 
 
-def finished_matches(
-    fixture_feed: DataFrame, statuses: Sequence[str] = tuple(params.FINISHED_STATUSES)
+def finished_only(
+    rows: DataFrame, statuses: Sequence[str] = tuple(params.FINISHED_STATUSES), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The silver ``matches`` table: finished fixtures with UTC kickoff and label."""
-    latest = latest_fixture_rows(fixture_feed).filter(F.col("status").isin(*statuses))
-    return latest.select(
+    """Flat fixture rows of finished matches as rows of the ``matches`` table, with the columns ``keep`` beside them."""
+    return rows.filter(F.col("status").isin(*statuses)).select(
+        *keep,
         "match_id",
         parse_kickoff(F.col("kickoff_text")).alias("kickoff_utc"),
         "league_id",
@@ -141,6 +141,13 @@ def finished_matches(
     )
 
 
+def finished_matches(
+    fixture_feed: DataFrame, statuses: Sequence[str] = tuple(params.FINISHED_STATUSES)
+) -> DataFrame:
+    """The silver ``matches`` table: finished fixtures with UTC kickoff and label."""
+    return finished_only(latest_fixture_rows(fixture_feed), statuses)
+
+
 def gold_matches(matches: DataFrame) -> DataFrame:
     """Matches usable for features: known kickoff and both scores."""
     return matches.filter(

@@ -29,7 +29,8 @@ from matchflow.operators import reports as RP
 from matchflow.operators import runs as RU
 from matchflow.operators import silver as S
 from matchflow.operators import snapshots as K
-from matchflow.operators import standings
+from matchflow.operators import season_forecast as SFC
+from matchflow.operators import standings, strengths, upserts
 from matchflow.operators import training as TR
 from matchflow.plans.lake import Lake, fresh_folder
 from matchflow.session import table_path
@@ -95,6 +96,17 @@ def fixture_ids(spark: SparkSession, root: str) -> DataFrame:
     return S.fixture_ids(Lake(spark, root).feed("fixture_feed"))
 
 
+def incremental_matches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the matches table in the folder ``out`` up to date and return the log of what every batch changed.
+
+    A further run with the same folder reads only batches that landed since.
+    """
+    out = out or fresh_folder(spark, "matches")
+    if upserts.update_matches(Lake(spark, root).feed("fixture_feed"), out) is None:
+        return spark.createDataFrame([], "batch bigint, match_id bigint, change string, home_goals bigint, away_goals bigint")
+    return upserts.change_log(spark, out).select("batch", "match_id", "change", "row.home_goals", "row.away_goals")
+
+
 def detail_quarantine(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return S.detail_quarantine(lake.feed("stat_feed"), lake.feed("player_feed"), lake.feed("fixture_feed"))
@@ -115,6 +127,12 @@ def season_table(spark: SparkSession, root: str) -> DataFrame:
     return standings.season_table(Lake(spark, root).matches)
 
 
+def team_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Attack and defence strength of every team per season."""
+    lake = Lake(spark, root)
+    return strengths.team_strengths(lake.matches, lake.context)
+
+
 def elo_history(spark: SparkSession, root: str) -> DataFrame:
     """Each team's rating before and after every gold match."""
     lake = Lake(spark, root)
@@ -290,6 +308,13 @@ def outcome_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return MK.outcome_probabilities(_rates(Lake(spark, root)))
 
 
+def season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Expected final points and the chance of finishing first, for every team of an unfinished league season."""
+    lake = Lake(spark, root)
+    fixtures = SFC.remaining_fixtures(S.latest_fixture_rows(lake.feed("fixture_feed")), lake.league_meta, lake.snapshots)
+    return SFC.season_forecast(lake.matches, lake.written("remaining_fixtures", fixtures))
+
+
 def over_under(spark: SparkSession, root: str) -> DataFrame:
     return MK.over_under(_rates(Lake(spark, root)))
 
@@ -720,8 +745,15 @@ def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered requests still to fetch; specs that match no league are logged as warnings."""
     lake = Lake(spark, root)
-    return I.ingest_plan(_targets(lake), lake.feed("fixture_feed"), lake.feed("land_manifest"))
+    specs = lake.feed("ingest_specs")
+    resolved = lake.written("resolved_specs", I.resolve_league_specs(specs, lake.catalog))
+    unmatched = specs.join(resolved.where("league_id IS NULL"), "spec_id", "left_semi").orderBy("spec_id")
+    for spec in unmatched.select("spec_id", "name", "country").toLocalIterator():
+        log.warning("spec %s matches no league: %s (%s)", *spec)
+    targets = I.ingest_targets(resolved, lake.catalog, lake.league_meta)
+    return I.ingest_plan(targets, lake.feed("fixture_feed"), lake.feed("land_manifest"))
 
 
 def response_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -740,9 +772,12 @@ def land_raw_batches(spark: SparkSession, root: str, batch: int = 1, out: str |
 
 
 def land_new_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Land the requests that neither the manifest feed nor earlier runs into the folder ``out`` have landed."""
     lake = Lake(spark, root)
     out = out or fresh_folder(spark, "landing")
-    landed = LD.land_new_keys(lake.feed("api_pages"), lake.feed("land_manifest"), out)
+    manifest = lake.feed("land_manifest").select("endpoint", "request_key", "batch", "rows")
+    own = ST.landed_manifest(spark, out).select(*manifest.columns)
+    landed = LD.land_new_keys(lake.feed("api_pages"), manifest.unionByName(own), out)
     return landed.select("endpoint", "request_key", "batch", "rows")
 
 

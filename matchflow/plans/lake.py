@@ -57,6 +57,10 @@ class Lake:
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.root, name)
 
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table that a job reads more than once beside those of this lake, and read it back."""
+        return self._table(name, df)
+
     def _table(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once as table ``name`` of this lake and read it back."""
         if self._folder is None:
