@@ -11,6 +11,7 @@ import json
 import os
 import tempfile
 
+from matchflow.plans import jobs
 from matchflow.schemas import API_PAGES, LAND_MANIFEST
 from matchflow.sources import landing as LD
 from matchflow.streaming import landing_stream as ST
@@ -95,3 +96,29 @@ def test_request_field_is_added_unless_the_record_itself_has_it(spark):
     rows = spark.createDataFrame([("fixture=9", r) for r in records], "request_key string, record string")
     got = [json.loads(r.record) for r in LD.inject_request_fields(rows).collect()]
     assert got == [{"fixture_id": 9, "type": "Card", "link": {"fixture_id": 5}}, {"fixture_id": 7}, {"fixture_id": 9}]
+
+
+def tables(spark, **frames):
+    """A folder of raw tables, as the jobs read it."""
+    root = tempfile.mkdtemp(prefix="tables-")
+    for name, df in frames.items():
+        df.write.parquet(os.path.join(root, f"{name}.parquet"))
+    return root
+
+
+def test_second_run_into_a_folder_lands_nothing(spark):
+    """Also when the manifest feed knows of no landing at all."""
+    root = tables(spark, api_pages=pages_df(spark), land_manifest=spark.createDataFrame([], LAND_MANIFEST))
+    out = tempfile.mkdtemp(prefix="landing-")
+    assert jobs.land_new_keys(spark, root, out).count() == 2
+    assert jobs.land_new_keys(spark, root, out).count() == 0
+    assert LD.read_landed(spark, out).count() == 3
+
+
+def test_ingest_plan_reports_unmatched_specs(spark, small, caplog):
+    resolved = jobs.resolve_league_specs(spark, small).where("league_id IS NULL")
+    missing = {r.spec_id for r in resolved.collect()}
+    assert missing
+    assert jobs.ingest_plan(spark, small).count() > 0
+    reported = [r.message for r in caplog.records if "matches no league" in r.message]
+    assert {int(m.split()[1]) for m in reported} == missing and len(reported) == len(missing)
