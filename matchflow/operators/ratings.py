@@ -10,8 +10,11 @@ meet, directly or through others, are independent.  The job therefore
    ``mapInArrow``.  The fold streams Arrow batches and keeps one number
    per team, so memory is bounded by the number of teams, not matches.
 
-A single giant pool is inherently sequential; it still streams in bounded
-memory, but that one step does not get faster with more executors.
+A pool with very many matches is not given to one task.  Its matches are cut
+into stretches of time that are rated one after the other.  Within a short
+stretch most teams meet few others, so the pool falls into many small ones that
+are folded side by side; each stretch's result is written before the next
+begins.
 """
 
 from __future__ import annotations
@@ -26,6 +29,11 @@ from pyspark.sql import types as T
 from matchflow import params
 from matchflow.operators.components import connected_components
 from matchflow.operators.silver import gold_matches
+from matchflow.operators.training import global_rank
+
+#: Matches of a pool above which it is rated in stretches, and matches in each stretch.
+GIANT_POOL = 5_000_000
+STRETCH = 1_000_000
 
 
 def team_pools(matches: DataFrame) -> DataFrame:
@@ -50,7 +58,10 @@ ELO_OUTPUT = T.StructType(
 
 
 def _elo_fold(start: float, k: float, scale: float):
-    """Build a self-contained fold over Arrow batches sorted by (pool, kickoff, match_id)."""
+    """Build a self-contained fold over Arrow batches sorted by (pool, kickoff, match_id).
+
+    Teams begin with ``start``, or with the ratings in the columns ``home_start`` and ``away_start``.
+    """
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ratings: dict[int, float] = {}
@@ -59,6 +70,9 @@ def _elo_fold(start: float, k: float, scale: float):
             ids = cols["match_id"]
             homes, aways = cols["home_team_id"], cols["away_team_id"]
             results, advs = cols["result_1x2"], cols["home_adv"]
+            for team, rating in ((homes, cols.get("home_start", ())), (aways, cols.get("away_start", ()))):
+                for t, r in zip(team, rating):
+                    ratings.setdefault(t, r)
             pre_h, pre_a, post_h, post_a = [], [], [], []
             for i in range(len(ids)):
                 h, a = homes[i], aways[i]
@@ -87,6 +101,44 @@ def _elo_fold(start: float, k: float, scale: float):
     return fold
 
 
+def _fold_pools(narrow: DataFrame, start: float, k: float, scale: float) -> DataFrame:
+    """Ratings of all matches, each pool in one task and in kickoff order."""
+    started = [c for c in ("home_start", "away_start") if c in narrow.columns]
+    return (
+        narrow.repartition("pool_id")
+        .sortWithinPartitions("pool_id", "kickoff_utc", "match_id")
+        .select("match_id", "home_team_id", "away_team_id", "result_1x2", "home_adv", *started)
+        .mapInArrow(_elo_fold(start, k, scale), ELO_OUTPUT)
+    )
+
+
+def rate_in_stretches(narrow: DataFrame, folder: str, start: float, k: float, scale: float, stretch: int = STRETCH) -> DataFrame:
+    """The same ratings as one fold over all matches, ``stretch`` matches at a time, written under the new folder ``folder``."""
+    spark = narrow.sparkSession
+    ranked = global_rank(narrow, ["kickoff_utc", "match_id"])
+    ranked.withColumn("stretch", F.expr(f"rank div {stretch}")).drop("rank", "pool_id").write.partitionBy("stretch").parquet(f"{folder}/matches")
+    every = spark.read.parquet(f"{folder}/matches")
+    last = every.agg(F.max("stretch")).first()[0]
+    ratings = spark.createDataFrame([], "team_id bigint, rating double")
+    for i in range(last + 1):
+        part = every.where(F.col("stretch") == i)
+        linked = connected_components(part.select("home_team_id", "away_team_id").distinct(), "home_team_id", "away_team_id")
+        pools = linked.select(F.col("node").alias("home_team_id"), F.col("component").alias("pool_id"))
+        started = part.join(pools, "home_team_id", "left").withColumn("pool_id", F.coalesce("pool_id", "home_team_id"))
+        for side in ("home", "away"):
+            known = ratings.select(F.col("team_id").alias(f"{side}_team_id"), F.col("rating").alias(f"{side}_start"))
+            started = started.join(known, f"{side}_team_id", "left").fillna(start, [f"{side}_start"])
+        _fold_pools(started, start, k, scale).write.parquet(f"{folder}/rated/stretch={i}")
+        rated = spark.read.parquet(f"{folder}/rated/stretch={i}").join(part, "match_id")
+        sides = [F.struct(F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_elo_post").alias("rating")) for side in ("home", "away")]
+        played = rated.select("kickoff_utc", "match_id", F.inline(F.array(*sides))).groupBy("team_id").agg(
+            F.max_by("rating", F.struct("kickoff_utc", "match_id")).alias("rating")
+        )
+        played.unionByName(ratings.join(played, "team_id", "left_anti")).write.parquet(f"{folder}/ratings/after={i}")
+        ratings = spark.read.parquet(f"{folder}/ratings/after={i}")
+    return spark.read.schema(ELO_OUTPUT).parquet(*[f"{folder}/rated/stretch={i}" for i in range(last + 1)])
+
+
 def elo_ratings(
     matches: DataFrame,
     context: DataFrame,
@@ -95,11 +147,16 @@ def elo_ratings(
     k: float = params.ELO_K,
     scale: float = params.ELO_SCALE,
     with_post: bool = False,
+    folder: str | None = None,
+    giant_pool: int = GIANT_POOL,
+    stretch: int = STRETCH,
 ) -> DataFrame:
     """Pre-match Elo per gold match: (match_id, home_elo, away_elo, elo_diff).
 
     ``context`` supplies home_adv per match (0 at neutral venues).  With
-    ``with_post`` the ratings after the match are added.
+    ``with_post`` the ratings after the match are added.  Pools of more than
+    ``giant_pool`` matches are rated in stretches, whose results are written
+    under the new folder ``folder``; without one every pool is a single task.
     """
     gold = gold_matches(matches)
     if pools is None:
@@ -110,12 +167,15 @@ def elo_ratings(
         .withColumn("home_adv", F.coalesce(F.col("home_adv"), F.lit(params.ELO_HOME_ADVANTAGE)).cast("double"))
         .join(pools.withColumnRenamed("team_id", "home_team_id"), "home_team_id")
     )
-    folded = (
-        narrow.repartition("pool_id")
-        .sortWithinPartitions("pool_id", "kickoff_utc", "match_id")
-        .select("match_id", "home_team_id", "away_team_id", "result_1x2", "home_adv")
-        .mapInArrow(_elo_fold(start, k, scale), ELO_OUTPUT)
-    )
+    giants = None
+    if folder and matches.count() > giant_pool:
+        giants = narrow.groupBy("pool_id").count().where(F.col("count") > giant_pool).select("pool_id")
+    if giants is None or giants.isEmpty():
+        folded = _fold_pools(narrow, start, k, scale)
+    else:
+        folded = _fold_pools(narrow.join(giants, "pool_id", "left_anti"), start, k, scale).unionByName(
+            rate_in_stretches(narrow.join(giants, "pool_id", "left_semi"), folder, start, k, scale, stretch)
+        )
     cols = [
         "match_id",
         "home_elo",

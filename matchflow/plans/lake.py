@@ -105,7 +105,7 @@ class Lake:
 
     @cached_property
     def elo_full(self) -> DataFrame:
-        return self._table("elo", R.elo_ratings(self.matches, self.context, self.pools, with_post=True))
+        return self._table("elo", R.elo_ratings(self.matches, self.context, self.pools, with_post=True, folder=fresh_folder(self.spark, "elo")))
 
     @cached_property
     def elo(self) -> DataFrame:

@@ -12,6 +12,7 @@ import os
 import pandas as pd
 import pytest
 
+from matchflow.operators import ratings
 from matchflow.plans import jobs
 from matchflow.plans.lake import Lake
 
@@ -54,6 +55,29 @@ def test_elo_matches_sequential_loop(spark, data_dir, folder):
         assert math.isclose(row.elo_diff, h - a, abs_tol=1e-9)
 
 
+def test_giant_pool_in_stretches(spark, small, tmp_path, monkeypatch):
+    """Teams that all belong to one pool, rated in stretches of 60 matches: the ratings are those of one long fold."""
+    gold = gold_rows(spark, small)
+    # Made up for the test: a few teams play all matches, so that every stretch builds on the ones before.
+    for side, shift in (("home", 0), ("away", 1)):
+        gold[f"{side}_team_id"] = [(i * i + shift * (1 + i % 5)) % 11 for i in range(len(gold))]
+    gold = gold[gold.home_team_id != gold.away_team_id]
+    matches = spark.createDataFrame(gold[["match_id", "kickoff_utc", "home_team_id", "away_team_id", "home_goals", "away_goals", "result_1x2"]])
+    context = spark.createDataFrame(gold[["match_id", "home_adv"]])
+    largest = []
+    fold = ratings._fold_pools
+
+    def watched(narrow, *settings):
+        largest.append(narrow.count())
+        return fold(narrow, *settings)
+
+    monkeypatch.setattr(ratings, "_fold_pools", watched)
+    got = ratings.elo_ratings(matches, context, folder=str(tmp_path / "elo"), giant_pool=100, stretch=60)
+    want = brute_elo(gold)
+    assert {r.match_id: (r.home_elo, r.away_elo) for r in got.collect()} == want
+    assert sum(largest) == len(gold) and max(largest) == 60
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_latest_elo_is_last_pre_match_rating_and_sum_law(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
