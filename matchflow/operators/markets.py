@@ -341,6 +341,12 @@ def corner_rate(coefs: Mapping[str, float]) -> tuple[Column, Column]:
     return ok, glm_rate(coefs, corner_inputs())
 
 
+def likeliest_count(masses: Column) -> Column:
+    """The count with the largest mass, to 12 decimals; the lowest one on ties."""
+    rounded = F.transform(masses, lambda p: F.round(p, 12))
+    return (F.array_position(rounded, F.array_max(rounded)) - 1).cast("int")
+
+
 def forecast_report(
     features: DataFrame,
     card_coefs: Mapping[str, float] | None,
@@ -381,19 +387,20 @@ def forecast_report(
             F.round("h2h_home_ppg", 2).alias("h2h_home_ppg"),
         ),
     }
-    for name, coefs, rate, lines in (
-        ("cards", card_coefs, card_rate, params.CARD_LINES),
-        ("corners", corner_coefs, corner_rate, params.CORNER_LINES),
+    for name, coefs, rate, lines, cap in (
+        ("cards", card_coefs, card_rate, params.CARD_LINES, params.CARD_CAP),
+        ("corners", corner_coefs, corner_rate, params.CORNER_LINES, params.CORNER_CAP),
     ):
         if coefs is None:
-            sections[name] = F.lit(None).cast("struct<lam:double,lines:map<double,double>>")
+            sections[name] = F.lit(None).cast("struct<lam:double,lines:map<double,double>,counts:map<string,double>,mode:int>")
             continue
         ok, lam = rate(coefs)
         staged = staged.withColumn(f"_{name}_lam", F.when(ok, lam))
         lam_col = F.col(f"_{name}_lam")
-        sections[name] = F.when(
-            lam_col.isNotNull(), F.struct(lam_col.alias("lam"), _line_map(lam_col, lines).alias("lines"))
-        )
+        staged = staged.withColumn(f"_{name}_masses", P.pmf_array(lam_col, F.lit(cap)))
+        counts = F.map_from_entries(F.transform(P.count_distribution_array(lam_col, cap), lambda e: F.struct(e["label"], e["p"])))
+        section = [lam_col.alias("lam"), _line_map(lam_col, lines).alias("lines"), counts.alias("counts")]
+        sections[name] = F.when(lam_col.isNotNull(), F.struct(*section, likeliest_count(F.col(f"_{name}_masses")).alias("mode")))
     keep = ["request_id", "lam_home", "lam_away", "method", "p_home", "p_draw", "p_away", "p_over_2_5", "p_btts", "modal_score"]
     return staged.select(*keep, *[c.alias(n) for n, c in sections.items()])
 
@@ -448,12 +455,10 @@ def card_corner_distributions(features: DataFrame, models: Mapping[str, Mapping[
     schema = "array<struct<market:string,cap:int,lam:double>>"
     rates = features.select("request_id", F.inline(F.array(*markets).cast(schema))).where("lam IS NOT NULL")
     masses = rates.withColumn("masses", P.pmf_array(F.col("lam"), F.col("cap")))
-    top = F.array_max(F.transform("masses", lambda p: F.round(p, 12)))
-    mode = F.array_position(F.transform("masses", lambda p: F.round(p, 12)), top) - 1
     tail = F.greatest(F.lit(0.0), 1 - P.array_sum(F.slice("masses", 1, F.col("cap"))))
     at_cap = F.col("k") == F.col("cap")
     return (
-        masses.select("*", mode.cast("int").alias("mode"), tail.alias("tail"))
+        masses.select("*", likeliest_count(F.col("masses")).alias("mode"), tail.alias("tail"))
         .select("*", F.posexplode("masses").alias("k", "mass"))
         .select(
             "request_id",

@@ -6,6 +6,7 @@ lam = exp(b0 + Σ b·x) over the fixture features, P(X > line) = 1 − P(X ≤ f
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import pytest
 
@@ -80,6 +81,13 @@ def test_report_matches_single_markets(features):
         else:
             assert section["lam"] == pytest.approx(row.lam, rel=1e-12)
             assert section["lines"][row.line] == pytest.approx(row.p_over, abs=1e-12)
+    counts = defaultdict(dict)
+    for row in MK.card_corner_distributions(features, {"cards": CARD_COEFS, "corners": CORNER_COEFS}).collect():
+        counts[row.request_id, row.market][row.label] = row.p
+        assert report[row.request_id][row.market]["mode"] == row.mode
+    for (request, market), distribution in counts.items():
+        assert report[request][market]["counts"] == pytest.approx(distribution, abs=1e-12)
+    assert sum(r[m] is not None for r in report.values() for m in ("cards", "corners")) == len(counts) > 0
     rates = {r.request_id: r for r in MK.outcome_probabilities(MK.fixture_goal_rates(features)).collect()}
     for rid, r in report.items():
         assert r.p_home == pytest.approx(rates[rid].p_home, abs=1e-12)
