@@ -18,6 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchflow.operators import asof
 from matchflow.operators import backtest as BT
 from matchflow.operators import classifier as C
 from matchflow.operators import features as FE
@@ -30,6 +31,7 @@ from matchflow.operators import runs as RU
 from matchflow.operators import silver as S
 from matchflow.operators import snapshots as K
 from matchflow.operators import season_forecast as SFC
+from matchflow.operators import score_states as SST
 from matchflow.operators import standings, strengths, upserts
 from matchflow.operators import training as TR
 from matchflow.plans.lake import Lake, fresh_folder
@@ -315,6 +317,13 @@ def season_forecast(spark: SparkSession, root: str) -> DataFrame:
     return SFC.season_forecast(lake.matches, lake.written("remaining_fixtures", fixtures))
 
 
+def stale_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Requested forecasts as they stood when requested, and how far later matches have moved them."""
+    lake = Lake(spark, root)
+    today = MK.outcome_probabilities(_rates(lake))
+    return asof.stale_forecasts(lake.feed("forecast_requests"), lake.matches, lake.elo, today)
+
+
 def over_under(spark: SparkSession, root: str) -> DataFrame:
     return MK.over_under(_rates(Lake(spark, root)))
 
@@ -675,6 +684,17 @@ def score_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return Q.score_reconciliation(lake.matches, lake.feed("event_feed"))
 
 
+def score_states(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return SST.score_states(lake.matches, lake.feed("event_feed"))
+
+
+def inplay_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How matches ended, by minute and lead."""
+    lake = Lake(spark, root)
+    return SST.inplay_outcomes(lake.written("score_states", SST.score_states(lake.matches, lake.feed("event_feed"))), lake.matches)
+
+
 STAGE_SCHEMA = "stage string, status string, rows bigint"
 
 
