@@ -1,9 +1,10 @@
-"""Whole texts to token ids, with pieces of text that recur encoded once per worker.
+"""Whole texts to token ids, as quickly as the vocabulary allows.
 
-A text falls into pieces at single blanks, single line ends, and before a
-comma or full stop that ends a word.  Byte-level vocabularies split there too,
-so the pieces' ids joined are the ids of the whole text.  Texts with other
-white space are encoded whole.
+Plain byte-level vocabularies are encoded by a library made for them.  For all
+others, pieces of text that recur are encoded once per worker: a text falls
+into pieces at single blanks, single line ends, and before a comma or full stop
+that ends a word.  Vocabularies split there too, so the pieces' ids joined are
+the ids of the whole text.  Texts with other white space are encoded whole.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
+from matchflow.llm.vocabularies import ByteLevelTokens
+
 #: White space outside ASCII and the control characters that regex dialects class differently: such texts are encoded whole.
 ODD_BLANKS = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
-MOST_PIECES = 700_000
+#: Pieces that a worker keeps at once, and the characters of the longest one kept.
+MOST_PIECES, LONGEST_PIECE = 700_000, 40
 
 
 def _byte_letter(byte: int) -> str:
@@ -48,7 +52,8 @@ class _Pieces(dict):
             ids = self[before] + own.line_end + own.line_start[after]
         else:
             ids = own.whole(self.lead + piece)
-        self[piece] = ids
+        if len(piece) <= LONGEST_PIECE:
+            self[piece] = ids
         return ids
 
 
@@ -57,6 +62,7 @@ class TextEncoder:
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.plain = ByteLevelTokens(vocabulary).library if ByteLevelTokens.fits(vocabulary) else None
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.normalize = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str
         self.merge = self.tokenizer.model.tokenize
@@ -75,12 +81,14 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text (null: none) as bytes."""
-        if len(self.after_blank) > MOST_PIECES:
-            self.forget()
         out = []
         for text in texts:
             text = text or ""
-            if not text or "  " in text or text[-1] == " " or ODD_BLANKS.search(text) or any(s in text for s in self.specials):
+            if len(self.after_blank) + len(self.line_start) > MOST_PIECES:
+                self.forget()
+            if self.plain and not any(s in text for s in self.specials):
+                out.append(self.plain.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes())
+            elif not text or "  " in text or text[-1] == " " or ODD_BLANKS.search(text) or any(s in text for s in self.specials):
                 out.append(self.whole(text))
             else:
                 first, *rest = text.split(" ")

@@ -56,6 +56,17 @@ class ByteLevelTokens(TokenBytes):
         for token, i in ids.items():
             self.tokens[i] = bytes(letters[c] for c in token)
 
+    @staticmethod
+    def fits(vocabulary: str) -> bool:
+        """Whether a JSON vocabulary is byte-level, changes no text first, and numbers its merges in their order."""
+        content = json.loads(vocabulary)
+        split = content.get("pre_tokenizer") or {}
+        if content.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+            return False
+        ids = content["model"]["vocab"]
+        made = [ids["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in content["model"]["merges"]]
+        return all(a < b for a, b in zip(made, made[1:]))
+
     @cached_property
     def library(self) -> tiktoken.Encoding:
         ranks = {token: i for i, token in enumerate(self.tokens)}

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from matchflow.llm import tokenize
 from matchflow.llm.packing import LexicalIndex, pack_documents
 from matchflow.llm.token_files import read_token_files, token_digest, write_token_files
 from matchflow.llm.tokenize import TextEncoder, read_vocabulary
@@ -35,6 +36,17 @@ def test_pieces_join_to_whole_encoding(name):
     assert TextEncoder(vocabulary(name)).encode(texts) == whole_ids(name, texts, [])
 
 
+def test_kept_pieces_are_bounded(monkeypatch):
+    """Made-up texts without blanks, which are one long piece each, and many different words."""
+    monkeypatch.setattr(tokenize, "MOST_PIECES", 500)
+    encoder = TextEncoder(vocabulary("word_bpe_49k.json"))
+    texts = ["".join(chr(0x4E00 + (i * k) % 5000) for k in range(1, 300)) for i in range(1, 50)]
+    texts += [" ".join(f"w{i}x{k}" for k in range(100)) for i in range(50)]
+    assert encoder.encode(texts) == whole_ids("word_bpe_49k.json", texts, [])
+    kept = [*encoder.line_start, *encoder.after_blank]
+    assert len(kept) <= 500 + 200 and max(map(len, kept)) <= tokenize.LONGEST_PIECE
+
+
 def test_token_files_round_trip(spark, docs, texts, none, tmp_path):
     path = str(tmp_path / "ids")
     write_token_files(docs, path, vocabulary("word_bpe_49k.json"), end_id=2)
