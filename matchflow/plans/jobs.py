@@ -40,6 +40,7 @@ from matchflow.sources import feeds as SF
 from matchflow.sources import landing as LD
 from matchflow.sources.releases import publish, published, read_if_written
 from matchflow.streaming import landing_stream as ST
+from matchflow.streaming.live_form import update_live_form
 
 log = logging.getLogger(__name__)
 
@@ -807,6 +808,11 @@ def stream_land_pages(spark: SparkSession, root: str, out: str | None = None) ->
     return ST.stream_land_pages(spark, table_path(root, "api_pages"), lake.feed("land_manifest"), out)
 
 
+def live_form(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Form guide of every team, brought up to date with the fixture rows that arrived since the last run into ``out``."""
+    return update_live_form(spark, table_path(root, "fixture_feed"), out or fresh_folder(spark, "live-form"))
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return SF.table_row_counts(spark, root, ["fixture_feed", "stat_feed", "event_feed", "player_feed", "lineup_feed"])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from matchflow.schemas import API_PAGES
 from matchflow.sources.landing import MANIFEST_SCHEMA, land_new_keys
@@ -41,6 +42,16 @@ def landed_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
+    """Stream of the Parquet files at ``path``, a folder or a single file."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    if path.endswith(".parquet") and not _is_directory(spark, path):
+        # A single file: watch its folder, restricted to that file name.
+        folder, name = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def start_page_stream(
     spark: SparkSession,
     pages_path: str,
@@ -49,13 +60,7 @@ def start_page_stream(
     files_per_trigger: int = 1,
 ):
     """Start the landing stream with an available-now trigger; returns the StreamingQuery."""
-    reader = spark.readStream.schema(API_PAGES).option("maxFilesPerTrigger", files_per_trigger)
-    if pages_path.endswith(".parquet") and not _is_directory(spark, pages_path):
-        # A single file: watch its folder, restricted to that file name.
-        folder, name = pages_path.rsplit("/", 1)
-        stream = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        stream = reader.parquet(pages_path)
+    stream = parquet_stream(spark, pages_path, API_PAGES, files_per_trigger)
     base = base_manifest.select("endpoint", "request_key", "batch", "rows")
 
     def land(batch_df: DataFrame, epoch_id: int) -> None:
