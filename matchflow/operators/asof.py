@@ -18,6 +18,7 @@ from matchflow import params
 from matchflow.operators.history import month_block, prior_means, prior_totals
 from matchflow.operators.markets import fixture_goal_rates, outcome_probabilities
 from matchflow.operators.silver import team_matches
+from matchflow.session import cut_lineage
 
 ORDER = ["kickoff_utc", "match_id"]
 
@@ -65,7 +66,7 @@ def stale_forecasts(requests: DataFrame, matches: DataFrame, rated: DataFrame, t
     either team from ``requested_at`` on; ``shift`` is the largest change of the
     three probabilities, to 9 decimals.
     """
-    states = team_states(matches, rated)
+    states = cut_lineage(team_states(matches, rated))
     totals = states.groupBy("team_id").agg(F.max("seen").alias("all"))
     pair = [F.least("team_id", "opponent_id").alias("low_id"), F.greatest("team_id", "opponent_id").alias("high_id")]
     met = team_matches(matches).where("is_home = 1").select(*pair, *ORDER, F.lit(1).alias("one"))
