@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from matchflow.llm import masked_model
@@ -120,6 +121,63 @@ def test_toxicity_tells_held_out_texts_apart(spark, none):
     assert score_toxicity(table, fit_toxicity(none, table.limit(0).select("doc_id", "toxic"))).agg(F.max("score")).first()[0] == 0
 
 
+def test_toxic_word_order_and_rare_insults_are_found(spark):
+    """Made-up texts: in one case only the order of two ordinary words is toxic, in the other an insult is rare."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(1500):
+        words = prose(rng, 40).split()
+        toxic = i % 3 == 0
+        at = rng.randrange(40)
+        words[at:at] = ["home", "go"] if i % 3 == 1 else ["go", "home"] if toxic and i % 20 else ["quibblesnout"] if toxic else []
+        rows.append((i, " ".join(words), int(toxic)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table.where("doc_id < 1000"))
+    scores = {r.doc_id: r.score for r in score_toxicity(table, model).collect()}
+    right = [(scores[i] >= 0.5) == bool(t) for i, _, t in rows if i >= 1000]
+    assert sum(right) >= 0.98 * len(right)
+    rare = [scores[i] >= 0.5 for i, text, _ in rows if "quibblesnout" in text]
+    assert len(rare) == 25 and all(rare)
+
+
+def test_toxicity_evidence_matches_a_plain_model(spark):
+    """The same models with dictionaries: counts of contexts, discounts, and the most toxic of all passages."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices("abcdefgh", [1 + (i % 2) * k for k in range(8)], k=rng.randrange(1, 30))), i % 2) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table, table)
+    counted = {r.doc_id for r in table.where("pmod(xxhash64(doc_id, 'curve'), 5) <> 0").collect()}
+    triples = set()
+    for i, text, label in rows:
+        words = ["", "", *text.split()]
+        triples |= {(label, *words[k - 2 : k + 1]) for k in range(2, len(words))} if i in counted else set()
+    pair = Counter((c, v, w) for c, _, v, w in triples)
+    word, context = Counter((c, w) for c, _, w in pair), Counter()
+    for (c, v, _), n in pair.items():
+        context[c, v] += n
+    total = [sum(n for (c, _), n in word.items() if c == k) for k in (0, 1)]
+
+    def smoothed(n, expected):
+        return n - min(n, 2 * n**0.5) + min(expected, 2 * expected**0.5)
+
+    def ratio(v, w):
+        likely = []
+        for c in (0, 1):
+            expected = total[c] * (word[0, w] + word[1, w]) / sum(total)
+            lift = smoothed(word[c, w], expected) / expected
+            after = (pair[0, v, w] + pair[1, v, w]) / max(1, context[0, v] + context[1, v])
+            seen = after and context[c, v]
+            likely.append(smoothed(pair[c, v, w], seen * after * lift) / seen if seen else lift)
+        return math.log(likely[1] / likely[0])
+
+    texts = [text for _, text, _ in rows]
+    for text, got in zip(texts, model.evidence(pa.array(texts)), strict=True):
+        words = text.split()
+        ratios = [ratio(v, w) for v, w in zip(["", *words], words)]
+        passages = [sum(ratios[i:j]) / (j - i) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        assert abs(max(passages) - got) < 1e-6
+
+
 def test_masked_network_prefers_texts_in_order(spark, docs, texts, none):
     """A repeated pattern is learnt from both sides; shuffling its words makes them unlikely."""
     rng = random.Random(6)
