@@ -32,6 +32,8 @@ COLLISION = 2.0**-MANTISSA / 2
 MARGIN = 0.13
 #: Shingles in one block of a cluster; larger clusters are compared block by block.
 BLOCK_SHINGLES = 2_000_000
+#: Size of the filter that picks clustered documents before their texts are moved, whatever their number.
+FILTER_BITS = 1 << 26
 
 _seeds = np.random.default_rng(7).integers(1, 1 << 63, ROUNDS + BAND + 2, dtype=np.uint64)
 
@@ -147,6 +149,37 @@ def linked_groups(texts: pa.Array, size: int, percent: int) -> np.ndarray:
     return out
 
 
+def _filter_bits(ids: np.ndarray) -> np.ndarray:
+    """The three bits of every id in the filter."""
+    return np.stack([mix(ids.view(np.uint64) ^ seed) for seed in _seeds[:3]]) & np.uint64(FILTER_BITS - 1)
+
+
+def likely_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose doc_id is in the only column of ``ids``, and few others.
+
+    A Bloom filter of fixed size is sent to the tasks.  With far more ids than
+    it can tell apart, more rows pass; none that belongs is ever left out.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = np.unique(_filter_bits(batch.column(0).to_numpy()))
+            columns = [(bits >> np.uint64(6)).view(np.int64), (np.uint64(1) << (bits & np.uint64(63))).view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["place", "bits"])
+
+    marked = ids.dropna().mapInArrow(mark, "place long, bits long").groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.uint64)
+    table[marked.column("place").to_numpy()] = marked.column("bits").to_numpy().view(np.uint64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _filter_bits(batch.column("doc_id").to_numpy())
+            found = (table[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1)
+            yield batch.filter(pa.array(found.all(axis=0)))
+
+    return docs.where("doc_id is not null").mapInArrow(run, docs.schema)
+
+
 def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: int, block: int) -> DataFrame:
     """Edges between documents of a cluster whose full shingle sets are similar enough.
 
@@ -166,7 +199,7 @@ def confirmed_links(docs: DataFrame, clusters: DataFrame, size: int, percent: in
         linked = first != np.arange(len(first))
         return pa.table({"a": ids[linked], "b": ids[first[linked]]})
 
-    texts = text_rows(docs).join(groups, "doc_id")
+    texts = likely_among(text_rows(docs), clusters.select("node")).join(groups, "doc_id")
     return texts.groupBy("component", "i", "j").applyInArrow(run, "a long, b long")
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from matchflow.llm.near_duplicates import near_duplicates
+from matchflow.llm.near_duplicates import likely_among, near_duplicates
 
 
 def shingle_set(text, size):
@@ -31,3 +31,12 @@ def test_groups_match_all_pairs(docs, texts, size, percent, block):
 
 def test_empty_table(none):
     assert near_duplicates(none).count() == 0
+
+
+def test_filter_keeps_every_listed_document(spark, none):
+    rows = spark.range(-500, 20_000).selectExpr("nullif(id, 3) as doc_id", "string(id) as text")
+    listed = spark.range(-500, 20_000, 7).selectExpr("nullif(id, -3) as node")
+    kept = {r.doc_id for r in likely_among(rows, listed).collect()}
+    wanted = {i for i in range(-500, 20_000, 7) if i not in (3, -3)}
+    assert wanted <= kept and len(kept) < len(wanted) + 20
+    assert likely_among(rows, listed.limit(0)).count() == 0
