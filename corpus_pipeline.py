@@ -22,24 +22,21 @@ from matchflow.llm.tokenize import read_vocabulary
 from matchflow.session import table_path
 
 
-#: Name of the column that tells rows apart where ids are missing or repeated.
-ROW = "__row"
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a unique number in each row, in the order of the table, and that column's name.
 
-
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique number in each row, in the order of the ids, missing ones last.
-
-    They are written, so that the numbers stay the same whenever they are read.
+    Numbers tell rows apart where ids are missing or repeated.  They are
+    written, so that they stay the same whenever they are read.
     """
-    by_id = F.col("doc_id").asc_nulls_last()
-    # The text's hash lets many rows without an id spread over several tasks.
-    ordered = docs.repartitionByRange(by_id, F.xxhash64("text")).sortWithinPartitions(by_id)
-    return written(ordered.withColumn(ROW, F.monotonically_increasing_id()), "pipeline-rows")
+    row = "row_number"
+    while row in docs.columns:
+        row += "_"
+    return written(docs.withColumn(row, F.monotonically_increasing_id()), "pipeline-rows"), row
 
 
-def _by_row(rows: DataFrame) -> DataFrame:
+def _by_row(rows: DataFrame, row: str) -> DataFrame:
     """Number and text of each row, the number as its id."""
-    return rows.select(F.col(ROW).alias("doc_id"), "text")
+    return rows.select(F.col(row).alias("doc_id"), "text")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -53,22 +50,29 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 80 percent of its five-word shingles."""
-    rows = _numbered(docs)
-    kept = near_duplicates(_by_row(rows), size=5, percent=80).where("kept").select(F.col("doc_id").alias(ROW))
-    return rows.join(kept, ROW, "left_semi").select(docs.columns)
+    """Keep one document of each group that shares at least 80 percent of its five-word shingles.
+
+    It is the one with the smallest id; rows without an id come last.  Texts
+    without words are kept.
+    """
+    rows, row = _numbered(docs)
+    groups = near_duplicates(_by_row(rows, row), size=5, percent=80).select(F.col("doc_id").alias(row), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", row))
+    kept = rows.select(row, "doc_id").join(groups, row).groupBy("component_id").agg(first[row].alias(row)).select(row)
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out strings of 100 bytes that occur earlier in the corpus."""
-    return _recounted(without_repeats(_numbered(docs), id_col=ROW).select(docs.columns))
+    rows, row = _numbered(docs)
+    return _recounted(without_repeats(rows, id_col=row).select(docs.columns))
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with a passage that repeats a benchmark item."""
-    rows = _numbered(docs)
-    leaks = contaminated(_by_row(rows), spark.read.parquet(table_path(sf_dir, "benchmark"))).select(F.col("doc_id").alias(ROW)).distinct()
-    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
+    rows, row = _numbered(docs)
+    leaks = contaminated(_by_row(rows, row), spark.read.parquet(table_path(sf_dir, "benchmark"))).select(F.col("doc_id").alias(row)).distinct()
+    return rows.join(leaks, row, "left_anti").select(docs.columns)
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
