@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,24 +36,36 @@ def remaining_fixtures(latest: DataFrame, league_meta: DataFrame, snapshots: Map
     return left.drop("neutral").join(rates, "request_id")
 
 
-def _play(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each row (a league season and a block): how often each team finished first, shared among level teams."""
+def _firsts(teams: pa.StructArray, fixtures: pa.StructArray, rng: np.random.Generator) -> np.ndarray:
+    """How often each team finished first in REPEATS seasons, shared among level teams."""
+    ids = teams.field("team_id").to_numpy()
+    points, goal_diff = (
+        np.repeat(teams.field(c).to_numpy().astype(np.int32)[:, None], REPEATS, axis=1) for c in ("points", "goal_diff")
+    )
+    homes, aways = (np.searchsorted(ids, fixtures.field(f"{side}_team_id").to_numpy()) for side in ("home", "away"))
+    rates = (fixtures.field(f"lam_{side}").to_numpy() for side in ("home", "away"))
+    for home, away, lam_home, lam_away in zip(homes, aways, *rates, strict=True):
+        ahead = rng.poisson(lam_home, REPEATS) - rng.poisson(lam_away, REPEATS)
+        for side, lead in ((home, ahead), (away, -ahead)):
+            goal_diff[side] += lead.astype(np.int32)
+            points[side] += np.where(lead > 0, params.POINTS_WIN, np.where(lead == 0, params.POINTS_DRAW, params.POINTS_LOSS)).astype(np.int32)
+    best = points == points.max(axis=0)
+    best &= goal_diff == goal_diff.max(axis=0, where=best, initial=np.iinfo(np.int32).min)
+    level = best.sum(axis=0)
+    return np.array([(first / level).sum() for first in best])
+
+
+def _play(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``firsts`` of each row (a league season and a block), one row at a time so that no more is held in memory."""
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            teams = np.array([t["team_id"] for t in row.teams])
-            points = np.repeat(np.array([[t["points"]] for t in row.teams], np.int64), REPEATS, axis=1)
-            goal_diff = np.repeat(np.array([[t["goal_diff"]] for t in row.teams], np.int64), REPEATS, axis=1)
-            rng = np.random.default_rng([row.league_id % 2**32, row.season % 2**32, row.block])
-            for fixture in row.fixtures:
-                home, away = np.searchsorted(teams, [fixture["home_team_id"], fixture["away_team_id"]])
-                ahead = rng.poisson(fixture["lam_home"], REPEATS) - rng.poisson(fixture["lam_away"], REPEATS)
-                for side, lead in ((home, ahead), (away, -ahead)):
-                    goal_diff[side] += lead
-                    points[side] += np.where(lead > 0, params.POINTS_WIN, np.where(lead == 0, params.POINTS_DRAW, params.POINTS_LOSS))
-            best = points == points.max(axis=0)
-            best &= goal_diff == np.where(best, goal_diff, np.iinfo(np.int64).min).max(axis=0)
-            firsts = (best / best.sum(axis=0)).sum(axis=1)
-            yield pd.DataFrame({"league_id": row.league_id, "season": row.season, "team_id": teams, "firsts": firsts})
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1)
+            league, season, block = (row.column(c)[0].as_py() for c in (*SEASON, "block"))
+            teams, fixtures = (row.column(c).flatten() for c in ("teams", "fixtures"))
+            firsts = _firsts(teams, fixtures, np.random.default_rng([league % 2**32, season % 2**32, block]))
+            n = len(firsts)
+            columns = [pa.array(np.full(n, league)), pa.array(np.full(n, season)), teams.field("team_id"), pa.array(firsts)]
+            yield pa.RecordBatch.from_arrays(columns, ["league_id", "season", "team_id", "firsts"])
 
 
 def season_forecast(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
@@ -82,7 +94,7 @@ def season_forecast(matches: DataFrame, fixtures: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("request_id", "home_team_id", "away_team_id", "lam_home", "lam_away"))).alias("fixtures")
     )
     blocks = teams.join(schedule, SEASON).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))).repartition(*SEASON, "block")
-    firsts = blocks.mapInPandas(_play, "league_id long, season long, team_id long, firsts double")
+    firsts = blocks.mapInArrow(_play, "league_id long, season long, team_id long, firsts double")
     p_first = firsts.groupBy(*SEASON, "team_id").agg((F.sum("firsts") / (BLOCKS * REPEATS)).alias("p_first"))
     return table.join(p_first, [*SEASON, "team_id"]).select(
         *SEASON, "team_id", "points", "remaining", (F.col("points") + F.col("gain")).alias("expected_points"), "p_first"
