@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,3 +98,12 @@ def test_mode_takes_the_lowest_count_on_a_tie(spark):
     rows = spark.createDataFrame([(4.0,), (2.0,), (2.5,)], "lam double")
     dist = rows.select(P.count_distribution_array(F.col("lam"), 10).alias("dist"))
     assert [r[0] for r in dist.select(P.distribution_mode(F.col("dist"))).collect()] == [3, 1, 2]
+
+
+def test_result_probabilities_take_elements_only_of_finished_arrays(spark, capsys):
+    """An array built where one of its elements is taken would be built anew in every step of a sum."""
+    rates = spark.range(3).select((F.col("id") + 0.5).alias("home"), (F.col("id") + 1.5).alias("away"))
+    P.with_outcomes(rates, "home", "away").select("p_home", "p_draw", "p_away").explain()
+    plan = capsys.readouterr().out
+    assert "aggregate(" in plan
+    assert not re.search(r"element_at\((transform|slice|aggregate)\(", plan)
