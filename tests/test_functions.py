@@ -19,6 +19,12 @@ def test_parse_number(spark):
     assert got == [82.0, 7.3, 12.0, None, None, None, None, 12.0, -3.0, 4.5, None, 0.5, None, None]
 
 
+def test_parse_number_scans_each_text_once(spark):
+    plan = spark.createDataFrame([("82%",)], "v string").select(parse_number(F.col("v")).alias("n"))._jdf.queryExecution().toString()
+    last = plan[plan.index("== Optimized Logical Plan ==") : plan.index("== Physical Plan ==")]
+    assert last.count("regexp_extract") == 1 and "RLIKE" not in last
+
+
 def test_snake_case(spark):
     df = spark.createDataFrame([("Shots on Goal",), ("Passes %",), ("  Ball Possession ",), ("expected_goals",)], "v string")
     got = [r[0] for r in df.select(snake_case(F.col("v"))).collect()]
