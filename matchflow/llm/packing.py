@@ -27,7 +27,7 @@ SHARD_TOKENS = 4_000_000
 #: Documents are sorted by this many of their terms, the most telling first.
 SORT_TERMS = 4
 #: Terms in more than one of so many documents keep a score for every document.
-COMMON = 4
+COMMON = 10
 K1, B = 1.2, 0.75
 ENCODED_ROWS = 256
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -122,19 +122,22 @@ class LexicalIndex:
         self.query_at = np.searchsorted(self.doc[by_doc], np.arange(len(docs) + 1))
         self.n = len(docs)
         self.common = {}
-        for r in np.flatnonzero((held > 1) & (held * COMMON > self.n)).tolist():
-            self.common[r] = np.zeros(self.n, np.float32)
+        self.is_common = (held > 1) & (held * COMMON > self.n)
+        for r in np.flatnonzero(self.is_common).tolist():
+            self.common[r] = np.zeros(self.n)
             self.common[r][self.doc[self.ends[r] : self.ends[r + 1]]] = self.weight[self.ends[r] : self.ends[r + 1]]
 
     def neighbours(self, seed: int, used: np.ndarray) -> np.ndarray:
         """Unused documents that share a term with the seed, best first."""
-        score = np.zeros(self.n)
         rows = self.query[self.query_at[seed] : self.query_at[seed + 1]]
-        for r, a, b in zip(rows.tolist(), self.ends[rows].tolist(), self.ends[rows + 1].tolist(), strict=True):
-            if r in self.common:
-                score += self.common[r]
-            else:
-                score[self.doc[a:b]] += self.weight[a:b]
+        everywhere = self.is_common[rows]
+        # The entries of all other terms, one after another, are added up in one go.
+        rare = rows[~everywhere]
+        sizes = self.ends[rare + 1] - self.ends[rare]
+        at = np.repeat(self.ends[rare + 1] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        score = np.bincount(self.doc[at], self.weight[at], self.n).astype(float, copy=False)
+        for r in rows[everywhere].tolist():
+            score += self.common[r]
         score[used] = 0
         found = np.flatnonzero(score)
         return found[np.argsort(-score[found], kind="stable")]

@@ -102,3 +102,19 @@ def test_a_seed_is_compared_by_all_its_terms():
     frequency = np.where(np.arange(150) < 50, 2, 40)
     index = LexicalIndex(docs, frequency, total=100, mean=75.0)
     assert index.neighbours(0, np.array([True, False, False, False])).tolist() == [1, 2]
+
+
+def test_neighbours_come_by_their_summed_term_weights():
+    rng = np.random.default_rng(3)
+    docs = [np.append(rng.integers(0, 200, 40), 7) for _ in range(30)]
+    frequency = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=200)
+    index = LexicalIndex(docs, frequency, total=30, mean=41.0)
+    # Terms of both kinds, those with a score for every document and those with a list, take part.
+    held = np.diff(index.ends)
+    assert index.is_common.any() and (held[~index.is_common] > 1).any()
+    weights = np.zeros((30, 200))
+    weights[index.doc, np.repeat(index.terms, held)] = index.weight
+    score = weights[:, np.unique(docs[4])].sum(axis=1)
+    score[4] = 0
+    got = index.neighbours(4, np.arange(30) == 4)
+    assert sorted(got) == np.flatnonzero(score).tolist() and np.all(np.diff(score[got]) < 1e-9)
