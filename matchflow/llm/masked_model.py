@@ -29,8 +29,11 @@ OFFSETS = (-2, -1, 1, 2)
 ROUNDS = 2
 #: Counts of this many words, at most, are sent to the tasks; those of rarer words are joined.
 SENT_COUNTS = 1 << 20
-BATCH = 2048
+#: Words of one learning step, and words scored at once: their outputs stay in a core's cache.
+STEP, SCORED = 512, 512
 RATE = 0.05
+#: Outputs within this bound can be exponentiated and summed in single precision as they are.
+SAFE = 80.0
 
 
 class WindowNetwork:
@@ -51,7 +54,9 @@ class WindowNetwork:
             weights = np.concatenate(parts)
         self.weights = weights.astype(np.float32)
         edges = np.cumsum([int(np.prod(s)) for s in shapes])[:-1]
-        self.context, self.bias, self.out, self.base = (p.reshape(s) for p, s in zip(np.split(self.weights, edges), shapes, strict=True))
+        self.context, self.bias = (p.reshape(s) for p, s in zip(np.split(self.weights, edges)[:2], shapes[:2], strict=True))
+        # The outputs' weights with their base values as one more row, which a constant 1 in the hidden layer adds.
+        self.out = self.weights[edges[1] :].reshape(HIDDEN + 1, self.size)
 
     def numbers(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Word numbers of all texts with edges between them, the words' places, and each text's first word."""
@@ -65,37 +70,37 @@ class WindowNetwork:
         return line, place, firsts
 
     def _forward(self, line: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        total = self.bias + sum(self.context[k][line[at + d]] for k, d in enumerate(OFFSETS))
-        hidden = np.tanh(total)
-        logits = hidden @ self.out + self.base
-        logits -= logits.max(axis=1, keepdims=True)
+        hidden = np.ones((len(at), HIDDEN + 1), np.float32)
+        np.tanh(self.bias + sum(self.context[k][line[at + d]] for k, d in enumerate(OFFSETS)), out=hidden[:, :-1])
+        logits = hidden @ self.out
+        # The hidden layer lies between -1 and 1, so this bounds every output.
+        if np.abs(self.out).sum(axis=0).max() > SAFE:
+            logits -= logits.max(axis=1, keepdims=True)
         return hidden, logits
 
     def log_probabilities(self, line: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Of every word, given its neighbours."""
-        out = np.zeros(len(place))
-        for i in range(0, len(place), BATCH):
-            at = place[i : i + BATCH]
+        out, ones = np.zeros(len(place)), np.ones(self.size, np.float32)
+        for i in range(0, len(place), SCORED):
+            at = place[i : i + SCORED]
             _, logits = self._forward(line, at)
             own = logits[np.arange(len(at)), line[at]]
-            out[i : i + BATCH] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+            out[i : i + SCORED] = own - np.log(np.exp(logits, out=logits) @ ones)
         return out
 
     def learn(self, line: np.ndarray, at: np.ndarray, squares: np.ndarray) -> None:
         """One step of Adagrad on the words at ``at``; ``squares`` are the gradients' running squares."""
         hidden, logits = self._forward(line, at)
-        error = np.exp(logits)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(at)), line[at]] -= 1
-        error /= len(at)
-        back = (error @ self.out.T) * (1 - hidden * hidden)
-        context = np.zeros_like(self.context)
-        for k, d in enumerate(OFFSETS):
-            near = line[at + d]
-            order = np.argsort(near, kind="stable")
-            first = np.flatnonzero(np.diff(near[order], prepend=-1))
-            context[k][near[order][first]] = np.add.reduceat(back[order], first)
-        slope = np.concatenate([context.ravel(), back.sum(axis=0), (hidden.T @ error).ravel(), error.sum(axis=0)])
+        error = np.exp(logits, out=logits)
+        error *= (1 / (len(at) * (error @ np.ones(self.size, np.float32))))[:, None]
+        error[np.arange(len(at)), line[at]] -= 1 / len(at)
+        inner = hidden[:, :-1]
+        back = (error @ self.out[:-1].T) * (1 - inner * inner)
+        # Each word's error goes to the vectors of its neighbours, one table for each offset.
+        rows = np.concatenate([line[at + d] + k * (self.size + 1) for k, d in enumerate(OFFSETS)])
+        places = (rows[:, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+        context = np.bincount(places, np.tile(back.ravel(), len(OFFSETS)), self.context.size)
+        slope = np.concatenate([context, back.sum(axis=0), (error.T @ hidden).T.ravel()], dtype=np.float32, casting="same_kind")
         squares += slope * slope
         self.weights -= RATE * slope / np.sqrt(squares + 1e-10)
 
@@ -151,8 +156,8 @@ def fit_network(docs: DataFrame, vocabulary: int = VOCABULARY, rounds: int = ROU
                 for _, data, starts in slices(batch.column("text")):
                     line, place, _ = own.numbers(data, starts)
                     masked = np.random.default_rng(turn).permutation(round_share(place, turn, rounds))
-                    for i in range(0, len(masked), BATCH // 4):
-                        own.learn(line, masked[i : i + BATCH // 4], squares)
+                    for i in range(0, len(masked), STEP):
+                        own.learn(line, masked[i : i + STEP], squares)
                     seen += len(masked)
             if seen:
                 columns = [pa.array(np.arange(len(start))), pa.array(own.weights.astype(float) * seen), pa.array(np.full(len(start), seen))]

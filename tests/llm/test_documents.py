@@ -208,6 +208,20 @@ def test_rare_words_have_probabilities_of_their_own(spark):
     assert abs(common - once - math.log(50)) < 1e-4 and abs(once - unknown) < 1e-4 and abs(single - once) < 1e-4 and double < single
 
 
+def test_network_scores_are_exact_for_small_and_huge_outputs():
+    rng = np.random.default_rng(5)
+    for size in (1.0, 300.0):
+        network = masked_model.WindowNetwork(np.arange(6, dtype=np.uint64), np.log(np.full(7, 1 / 7)))
+        network.weights *= size
+        line = np.concatenate([[7, 7], rng.integers(0, 7, 900), [7, 7]])
+        place = np.arange(2, 902)
+        hidden = np.tanh(network.bias + sum(network.context[k][line[place + d]] for k, d in enumerate(masked_model.OFFSETS)))
+        logits = (hidden @ network.out[:-1] + network.out[-1]).astype(float)
+        logits -= logits.max(axis=1, keepdims=True)
+        plain = logits[np.arange(900), line[place]] - np.log(np.exp(logits).sum(axis=1))
+        assert np.allclose(network.log_probabilities(line, place), plain, rtol=1e-4, atol=1e-4)
+
+
 def test_every_word_is_masked_in_one_round():
     shares = [masked_model.round_share(np.arange(101), turn, masked_model.ROUNDS) for turn in range(masked_model.ROUNDS)]
     assert sorted(np.concatenate(shares)) == list(range(101))
