@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from matchflow.schemas import API_PAGES
 from matchflow.sources.landing import MANIFEST_SCHEMA, land_new_keys
 
+# Each trigger reads the manifest and the staged pages anew, so many small files are taken in one trigger.
+BYTES_PER_TRIGGER = 1 << 30
+
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -42,9 +45,13 @@ def landed_manifest(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
-    """Stream of the Parquet files at ``path``, a folder or a single file."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+def parquet_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the Parquet files at ``path``, a folder or a single file.
+
+    Without a number of files, a trigger takes files up to ``BYTES_PER_TRIGGER``.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
+    reader = spark.readStream.schema(schema).option(*limit)
     if path.endswith(".parquet") and not _is_directory(spark, path):
         # A single file: watch its folder, restricted to that file name.
         folder, name = path.rsplit("/", 1)
@@ -57,7 +64,7 @@ def start_page_stream(
     pages_path: str,
     base_manifest: DataFrame,
     out_root: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ):
     """Start the landing stream with an available-now trigger; returns the StreamingQuery."""
     stream = parquet_stream(spark, pages_path, API_PAGES, files_per_trigger)

@@ -90,6 +90,16 @@ def test_stream_resumes_without_duplicates(spark):
     assert order == ['{"r":6}', '{"r":7}', '{"r":8}']
 
 
+def test_small_page_files_are_landed_in_one_trigger(spark):
+    """A trigger for each file would read all staged pages and the manifest once per file."""
+    src = tempfile.mkdtemp(prefix="pages-")
+    out = tempfile.mkdtemp(prefix="stream-")
+    for row in PAGES:
+        pages_df(spark, [row]).coalesce(1).write.mode("append").parquet(src)
+    assert ST.stream_land_pages(spark, src, spark.createDataFrame([], LAND_MANIFEST), out).count() == 2
+    assert [name for name in os.listdir(f"{out}/staged_pages") if name.startswith("_epoch=")] == ["_epoch=0"]
+
+
 def test_request_field_is_added_unless_the_record_itself_has_it(spark):
     """A field of the same name inside a nested object does not count."""
     records = ['{"type":"Card","link":{"fixture_id":5}}', '{"fixture_id":7}', "{}"]
