@@ -113,3 +113,12 @@ def test_result_probabilities_take_elements_only_of_finished_arrays(spark, capsy
     plan = capsys.readouterr().out
     assert "aggregate(" in plan
     assert not re.search(r"element_at\((transform|slice|aggregate)\(", plan)
+
+
+def test_result_probabilities_walk_the_counts_once(spark, capsys):
+    """Home wins, draws and away wins come from one walk, and common counts need no sum of logarithms."""
+    rates = spark.range(3).select((F.col("id") + 0.5).alias("home"), (F.col("id") + 1.5).alias("away"))
+    P.with_outcomes(rates, "home", "away").select("p_home", "p_draw", "p_away").explain()
+    assert capsys.readouterr().out.count("zip_with(") == 1
+    for count in (0, 1, 99, 100, 101, 150):
+        assert spark.range(1).select(F.element_at(P.log_factorials(F.lit(count)), -1)).first()[0] == pytest.approx(math.lgamma(count + 1))
